@@ -34,7 +34,7 @@ DATE_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})$"
 TIME_PATTERN = r"^([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
 
 
-def _wall_clock(date_col: Column, time_col: Column) -> Column:
+def wall_clock_of(date_col: Column, time_col: Column) -> Column:
     """Wall clock from 'MM/DD/YYYY' and 'HH:MM:SS' text, NULL unless both
     are well formed and name a real time."""
     iso = F.concat(F.regexp_replace(date_col, DATE_PATTERN, "$3-$1-$2"), F.lit(" "), time_col)
@@ -47,7 +47,7 @@ def _date_ok(date_col: Column) -> Column:
     return F.coalesce(date_col.rlike(DATE_PATTERN) & iso.try_cast("date").isNotNull(), F.lit(False))
 
 
-def _field_failures() -> Column:
+def field_failures() -> Column:
     """Array of (field, value) for every field of the line that cannot be
     typed; empty when the line types cleanly."""
     def fail(name: str, bad: Column) -> Column:
@@ -74,8 +74,8 @@ def first_call_lines(lines: DataFrame) -> DataFrame:
     reports, ordered by file path (binary) then line number, with its field
     failures, wall clock and clock-change kind."""
     first = keep_first(call_lines(lines), RAW_CALL_KEY, LINE_ORDER)
-    wall = _wall_clock(F.col("connected_date"), F.col("connected_time"))
-    checked = first.withColumn("failures", _field_failures()).withColumn("wall_clock", wall)
+    wall = wall_clock_of(F.col("connected_date"), F.col("connected_time"))
+    checked = first.withColumn("failures", field_failures()).withColumn("wall_clock", wall)
     return with_clock_change(checked, "wall_clock", "clock_change", CENTRAL)
 
 
@@ -83,11 +83,10 @@ def _accepted(first: DataFrame) -> DataFrame:
     return first.where((F.size("failures") == 0) & F.col("clock_change").isNull())
 
 
-def typed_calls(lines: DataFrame, toll_accounts: DataFrame) -> DataFrame:
-    """Accepted calls with typed columns plus the line they came from
-    (``file_path``, ``line_no``, ``file_acct``) and the ``wall_clock``."""
-    accepted = _accepted(first_call_lines(lines))
-    typed = accepted.select(
+def typed_columns(accepted: DataFrame) -> DataFrame:
+    """Typed call columns of accepted first lines (all but ``acct_af``),
+    with the line they came from and their wall clock."""
+    return accepted.select(
         F.col("number_orig").cast("bigint").alias("number_orig"),
         F.col("number_dial").cast("bigint").alias("number_dial"),
         F.col("number_term").cast("bigint").alias("number_term"),
@@ -96,7 +95,14 @@ def typed_calls(lines: DataFrame, toll_accounts: DataFrame) -> DataFrame:
         "state",
         wall_clock_to_instant(F.col("wall_clock"), CENTRAL).alias("connected"),
         F.to_date("wall_clock").alias("call_date"),
-        "wall_clock", "file_path", "line_no", "file_acct")
+        "wall_clock", "file_path", "line_no", "file_acct",
+        *[c for c in accepted.columns if c == "report_day"])
+
+
+def typed_calls(lines: DataFrame, toll_accounts: DataFrame) -> DataFrame:
+    """Accepted calls with typed columns plus the line they came from
+    (``file_path``, ``line_no``, ``file_acct``) and the ``wall_clock``."""
+    typed = typed_columns(_accepted(first_call_lines(lines)))
     tolls = toll_lookup(toll_accounts).select(F.col("toll").alias("number_dial"),
                                                F.col("account").alias("acct_af"))
     return typed.join(tolls, "number_dial", "left")
@@ -110,7 +116,7 @@ def load_calls(lines: DataFrame, toll_accounts: DataFrame) -> DataFrame:
 def call_cast_rejects(lines: DataFrame) -> DataFrame:
     """One row per field of a first call line that cannot be typed."""
     first = keep_first(call_lines(lines), RAW_CALL_KEY, LINE_ORDER)
-    return (first.select("file_path", "line_no", F.explode(_field_failures()).alias("f"))
+    return (first.select("file_path", "line_no", F.explode(field_failures()).alias("f"))
                  .select("file_path", "line_no", "f.field", "f.value"))
 
 

@@ -63,16 +63,22 @@ def _kept_rows(rows: DataFrame) -> DataFrame:
     return bound.where(cell("Date/Time").isNotNull())
 
 
-def typed_messages(rows: DataFrame) -> DataFrame:
-    """Kept message rows typed by the declared spec, with their sheet row
-    identity (``file_path``, ``sheet_name``, ``row_no``) alongside."""
-    kept = _kept_rows(rows)
+def typed_bound_rows(bound: DataFrame) -> DataFrame:
+    """Typed messages from data rows that already carry their sheet's
+    ``header``; rows without a Date/Time cell are dropped."""
+    kept = bound.where(cell("Date/Time").isNotNull())
     typed = kept.select("file_path", "sheet_name", "row_no",
                         *[_typed(h, t).alias(out) for h, out, t in MESSAGE_SPEC],
                         workbook_account("file_path").alias("acct"))
     return typed.withColumn("call_date", F.to_date("connected"))
 
 
+def typed_messages(rows: DataFrame) -> DataFrame:
+    """Kept message rows typed by the declared spec, with their sheet row
+    identity (``file_path``, ``sheet_name``, ``row_no``) alongside."""
+    return typed_bound_rows(data_rows_with_header(rows))
+
+
 def load_messages(rows: DataFrame) -> DataFrame:
     """One typed row per workbook data row (the ``af_message_data`` table);
     never deduplicated."""

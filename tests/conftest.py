@@ -37,3 +37,12 @@ def small_root() -> str:
 @pytest.fixture(scope="session")
 def medium_root() -> str:
     return os.path.join(data_dir(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    """Small copy of the feeds with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows sample")
+    return path
