@@ -425,3 +425,11 @@ def parse_run_logs(spark: SparkSession, root: str) -> DataFrame:
 def refresh_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Log records per day and level with tracebacks."""
     return run_logs.refresh_error_summary(Lake(spark, root).log_files)
+
+
+# -- identities, models, ledger and refresh --------------------------------------------------
+
+def caller_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Phone numbers grouped into one identity per caller."""
+    from leadflow.plans.identity import caller_identity_clusters as clusters
+    return clusters(_live_leads(Lake(spark, root)))
