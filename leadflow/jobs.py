@@ -433,3 +433,28 @@ def caller_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Phone numbers grouped into one identity per caller."""
     from leadflow.plans.identity import caller_identity_clusters as clusters
     return clusters(_live_leads(Lake(spark, root)))
+
+
+def append_billables_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Append this root's validated unique billables to its ledger (kept
+    under the shared work folder) and return the ledger."""
+    from leadflow.plans import ledger
+    from leadflow.streaming.common import job_folder
+    lake = Lake(spark, root)
+    live = _live_leads(lake)
+    deliveries = ledger.deliveries_with_toll(_calls(lake), live, _history(lake))
+    billables = leads.unique_billables(leads.gather_all_leads(_history(lake), live), _practices(lake))
+    candidates = ledger.ledger_candidates(billables, deliveries, _practices(lake))
+    folder = job_folder(spark, "billables_ledger", root)
+    return ledger.append_to_ledger(spark, candidates, f"{folder}/billables", f"{folder}/rejects")
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of this root into its warehouse under the shared work
+    folder; returns the published unique billables."""
+    from leadflow.plans import refresh
+    from leadflow.streaming.common import job_folder
+    warehouse = job_folder(spark, "warehouse", root)
+    refresh.refresh(spark, root, warehouse)
+    refresh.publish_views(spark, warehouse)
+    return refresh.published_table(spark, warehouse, "unique_billables")
