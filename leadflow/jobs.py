@@ -458,3 +458,10 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     refresh.refresh(spark, root, warehouse)
     refresh.publish_views(spark, warehouse)
     return refresh.published_table(spark, warehouse, "unique_billables")
+
+
+def call_conversion_model(spark: SparkSession, root: str) -> DataFrame:
+    """Every call scored with its probability of becoming an eligible lead."""
+    from leadflow.plans.conversion import call_conversion_model as model
+    lake = Lake(spark, root)
+    return model(_calls(lake), _live_leads(lake))
