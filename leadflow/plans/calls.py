@@ -79,8 +79,21 @@ def first_call_lines(lines: DataFrame) -> DataFrame:
     return with_clock_change(checked, "wall_clock", "clock_change", CENTRAL)
 
 
+def with_reject_reason(first: DataFrame) -> DataFrame:
+    """Add ``reject_reason``: the clock-change kind or the first failing
+    field of a first call line, NULL when the line is accepted.
+
+    One column rather than two conditions: the clock-change test alone reads
+    only grouping columns, and the optimizer would push it below the
+    deduplication into the scan, re-parsing every raw line; combined with
+    the field checks it stays where it runs once per call key.
+    """
+    reason = F.coalesce(F.col("clock_change"), F.get(F.col("failures"), 0).getField("field"))
+    return first.withColumn("reject_reason", reason)
+
+
 def _accepted(first: DataFrame) -> DataFrame:
-    return first.where((F.size("failures") == 0) & F.col("clock_change").isNull())
+    return with_reject_reason(first).where(F.col("reject_reason").isNull())
 
 
 def typed_columns(accepted: DataFrame) -> DataFrame:
@@ -135,9 +148,8 @@ def call_report_audit(lines: DataFrame) -> DataFrame:
     empties = empty_report_paths(lines).distinct().withColumn("empty", F.lit(True))
     parsed = parse_call_reports(lines)
     calls = parsed.where(~is_sentinel("connected_date"))
-    first = first_call_lines(lines).select(
-        "file_path", "line_no",
-        ((F.size("failures") > 0) | F.col("clock_change").isNotNull()).alias("rejected"))
+    first = with_reject_reason(first_call_lines(lines)).select(
+        "file_path", "line_no", F.col("reject_reason").isNotNull().alias("rejected"))
     per_line = (calls.select("file_path", "line_no").join(first, ["file_path", "line_no"], "left")
                      .select("file_path",
                              F.when(F.col("rejected").isNull(), "duplicate")

@@ -78,9 +78,10 @@ def parse_call_reports(lines: DataFrame) -> DataFrame:
 
 
 def is_sentinel(date_col) -> F.Column:
-    """True for total and blank-date lines."""
+    """True for total and blank-date lines (date field missing, empty, one
+    space or 'TOTAL')."""
     d = F.col(date_col) if isinstance(date_col, str) else date_col
-    return d.isNull() | (d == "") | d.isin(*SENTINEL_DATES)
+    return F.coalesce(d, F.lit("")).isin("", *SENTINEL_DATES)
 
 
 def call_lines(lines: DataFrame) -> DataFrame:

@@ -64,8 +64,9 @@ def _derive(first: DataFrame, empty: DataFrame, tolls: DataFrame):
     checked = (live.withColumn("failures", call_plans.field_failures())
                    .withColumn("wall_clock", call_plans.wall_clock_of(F.col("connected_date"),
                                                                     F.col("connected_time"))))
-    checked = with_clock_change(checked, "wall_clock", "clock_change", CENTRAL)
-    ok = (F.size("failures") == 0) & F.col("clock_change").isNull()
+    checked = call_plans.with_reject_reason(
+        with_clock_change(checked, "wall_clock", "clock_change", CENTRAL))
+    ok = F.col("reject_reason").isNull()
     accepted = checked.where(ok)
     typed = call_plans.typed_columns(accepted).join(tolls, "number_dial", "left")
     calls = typed.select(*call_plans.CALL_COLUMNS, PART)
