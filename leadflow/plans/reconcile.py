@@ -68,7 +68,14 @@ def _lead_details(leads: DataFrame, practices: DataFrame) -> DataFrame:
 def call_master(calls: DataFrame, leads: DataFrame, practices: DataFrame,
                 tz: str = CENTRAL) -> DataFrame:
     """One row per call key with the distinct details of its leads; all
-    unmatched leads fall into one row with NULL call keys."""
+    unmatched leads fall into one row with NULL call keys.
+
+    Leads are reduced once to one row of arrays per (caller, account); the
+    distinct call keys left-join that reduction (a hot caller's calls can be
+    split across tasks by adaptive skew handling, which a full outer join
+    would not allow). The reductions no call picked up form the NULL-key
+    row.
+    """
     details = _lead_details(leads, practices)
     per_caller = details.groupBy("callerid", "af_acct").agg(
         *[distinct_sorted(src).alias(out) for out, src in MASTER_ARRAYS])
@@ -82,11 +89,10 @@ def call_master(calls: DataFrame, leads: DataFrame, practices: DataFrame,
         "af_group", "connect_date", time_of_day_text("att_connected").alias("connect_time"),
         "caller_number", "toll_dialed", "att_caller_state",
         *[out for out, _ in MASTER_ARRAYS])
-    call_keys = (calls.where(F.col("number_orig").isNotNull() & F.col("acct_af").isNotNull())
-                      .select(F.col("number_orig").alias("callerid"),
-                              F.col("acct_af").alias("af_acct")).distinct())
-    unmatched = details.join(call_keys, ["callerid", "af_acct"], "left_anti")
-    orphan = (unmatched.groupBy().agg(*[distinct_sorted(src).alias(out) for out, src in MASTER_ARRAYS],
+    hit = (matched.where(F.col("callerid").isNotNull())
+                  .select("callerid", "af_acct").distinct())
+    unmatched = per_caller.join(hit, ["callerid", "af_acct"], "left_anti")
+    orphan = (unmatched.groupBy().agg(*[merge_distinct_sorted(out).alias(out) for out, _ in MASTER_ARRAYS],
                                       F.count(F.lit(1)).alias("_n"))
                        .where(F.col("_n") > 0)
                        .select(*[F.lit(None).cast(t).alias(k) for k, t in
