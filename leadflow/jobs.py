@@ -465,3 +465,16 @@ def call_conversion_model(spark: SparkSession, root: str) -> DataFrame:
     from leadflow.plans.conversion import call_conversion_model as model
     lake = Lake(spark, root)
     return model(_calls(lake), _live_leads(lake))
+
+
+def lead_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from call to lead delivery per account and channel."""
+    lake = Lake(spark, root)
+    tied = reconcile.lead_source_call_asof(_calls(lake), _live_leads(lake))
+    return call_analytics.lead_delivery_latency(tied)
+
+
+def call_disposition_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Carrier disposition codes per account with lead outcomes."""
+    lake = Lake(spark, root)
+    return call_analytics.call_disposition_summary(_calls(lake), _live_leads(lake))

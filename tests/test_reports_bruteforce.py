@@ -254,3 +254,21 @@ def test_reports_run_on_empty_feeds(spark, empty_root, name):
         assert len(out) == 1
     else:
         assert out == []
+
+
+def test_delivery_latency_against_tied_leads(spark, small_root):
+    tied = jobs.lead_source_call_asof(spark, small_root).collect()
+    groups = defaultdict(list)
+    for r in tied:
+        groups[(r.af_acct, r.delivery_code)].append(r.lag_seconds)
+    got = {(r.af_acct, r.delivery_code): r for r in jobs.lead_delivery_latency(spark, small_root).collect()}
+    assert got.keys() == groups.keys()
+    for key, lags in groups.items():
+        known = sorted(x for x in lags if x is not None)
+        r = got[key]
+        assert (r.leads, r.with_call) == (len(lags), len(known))
+        if known:
+            n = len(known)
+            for q, v in ((0.5, r.p50_lag_seconds), (0.9, r.p90_lag_seconds)):
+                lo, hi = known.index(v) + 1, n - known[::-1].index(v)
+                assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1
