@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,54 +25,16 @@ from leadflow.plans import leads as lead_plans
 from leadflow.plans import lookups
 from leadflow.plans.files import MESSAGES_GLOB
 from leadflow.plans.messages import MESSAGE_COLUMNS, typed_bound_rows
-from leadflow.sources.message_sheets import HEADER_ROW
+from leadflow.streaming.sheet_state import BOUND_SCHEMA, SHEET_STATE, bind_sheet
 from leadflow.streaming.common import (append_batch, job_folder, overwrite_partitions,
                                        read_or_empty, run_to_completion, table_stream,
                                        touched_values)
 
-BOUND_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType()),
-    T.StructField("sheet_name", T.StringType()),
-    T.StructField("row_no", T.IntegerType()),
-    T.StructField("cells", T.ArrayType(T.StringType())),
-    T.StructField("header", T.ArrayType(T.StringType())),
-])
-
-SHEET_STATE = T.StructType([
-    T.StructField("header", T.ArrayType(T.StringType())),
-    T.StructField("pending_rows", T.ArrayType(T.IntegerType())),
-    T.StructField("pending_cells", T.ArrayType(T.ArrayType(T.StringType()))),
-])
-
-
-def _bind_sheet(key, batches, state):
-    """Per sheet: remember the header, hold data rows until it is known."""
-    file_path, sheet_name = key
-    header, rows, cells = None, [], []
-    if state.exists:
-        header, pend_rows, pend_cells = state.get
-        rows, cells = list(pend_rows or []), list(pend_cells or [])
-    for pdf in batches:
-        head = pdf[pdf["row_no"] == HEADER_ROW]
-        if len(head):
-            header = list(head["cells"].iloc[0])
-        data = pdf[pdf["row_no"] > HEADER_ROW]
-        rows.extend(int(r) for r in data["row_no"])
-        cells.extend(list(c) if c is not None else None for c in data["cells"])
-    if header is None:
-        state.update((None, rows, cells))
-        return
-    state.update((header, [], []))
-    if rows:
-        yield pd.DataFrame({"file_path": file_path, "sheet_name": sheet_name, "row_no": rows,
-                            "cells": cells, "header": [header] * len(rows)})
-
-
 def bind_headers(rows_stream: DataFrame) -> DataFrame:
     """Data rows of a streamed workbook feed, each with its sheet's header."""
     return (rows_stream.select("file_path", "sheet_name", "row_no", "cells")
                        .groupBy("file_path", "sheet_name")
-                       .applyInPandasWithState(_bind_sheet, BOUND_SCHEMA, SHEET_STATE, "append",
+                       .applyInPandasWithState(bind_sheet, BOUND_SCHEMA, SHEET_STATE, "append",
                                                GroupStateTimeout.NoTimeout))
 
 
