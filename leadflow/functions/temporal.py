@@ -88,8 +88,15 @@ def _parts(text: Column, layout) -> dict[str, Column]:
     return {role: F.regexp_extract(text, pattern, i + 1) for i, role in enumerate(roles)}
 
 
+# Layouts Spark's own timestamp text cast reads exactly once the shape is
+# checked: a regex test and one cast replace six extractions.
+_CASTABLE = {ISO_SECONDS[0], ISO_SPACE_SECONDS[0], ISO_T_SECONDS[0]}
+
+
 def _wall_clock_one(text: Column, layout) -> Column:
     pattern, _ = layout
+    if pattern in _CASTABLE:
+        return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
     p = _parts(text, layout)
     hour = p["h"].cast("int")
     if "ampm" in p:

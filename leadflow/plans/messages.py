@@ -47,8 +47,7 @@ def message_timestamp(text: Column) -> Column:
                       F.when(text.rlike(SERIAL_PATTERN), spreadsheet_serial_to_wall_clock(text)))
 
 
-def _typed(header: str, sql_type: str) -> Column:
-    raw = cell(header)
+def _type_cell(raw: Column, sql_type: str) -> Column:
     if sql_type == "timestamp_ntz":
         return message_timestamp(raw)
     if sql_type in ("int", "bigint"):
@@ -58,6 +57,17 @@ def _typed(header: str, sql_type: str) -> Column:
     return raw
 
 
+def _typed(header: str, sql_type: str) -> Column:
+    return _type_cell(cell(header), sql_type)
+
+
+def _raw_cells(bound: DataFrame) -> DataFrame:
+    """One text column per declared header (``raw_<output>``), located once
+    per row so that typing does not search the header again."""
+    return bound.select("file_path", "sheet_name", "row_no",
+                        *[cell(h).alias(f"raw_{out}") for h, out, _ in MESSAGE_SPEC])
+
+
 def _kept_rows(rows: DataFrame) -> DataFrame:
     bound = data_rows_with_header(rows)
     return bound.where(cell("Date/Time").isNotNull())
@@ -66,10 +76,10 @@ def _kept_rows(rows: DataFrame) -> DataFrame:
 def typed_bound_rows(bound: DataFrame) -> DataFrame:
     """Typed messages from data rows that already carry their sheet's
     ``header``; rows without a Date/Time cell are dropped."""
-    kept = bound.where(cell("Date/Time").isNotNull())
-    typed = kept.select("file_path", "sheet_name", "row_no",
-                        *[_typed(h, t).alias(out) for h, out, t in MESSAGE_SPEC],
-                        workbook_account("file_path").alias("acct"))
+    raw = _raw_cells(bound).where(F.col("raw_connected").isNotNull())
+    typed = raw.select("file_path", "sheet_name", "row_no",
+                       *[_type_cell(F.col(f"raw_{out}"), t).alias(out) for _, out, t in MESSAGE_SPEC],
+                       workbook_account("file_path").alias("acct"))
     return typed.withColumn("call_date", F.to_date("connected"))
 
 

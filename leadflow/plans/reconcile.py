@@ -54,9 +54,23 @@ def _match(calls: DataFrame, leads: DataFrame):
 def reconcile_calls(calls: DataFrame, leads: DataFrame, practices: DataFrame,
                     tz: str = CENTRAL) -> DataFrame:
     """Every call with every eligible lead of the same caller and account,
-    plus unmatched calls and unmatched leads, with practice attributes."""
+    plus unmatched calls and unmatched leads, with practice attributes.
+
+    Written as matched pairs plus the two unmatched sides rather than one
+    full outer join: adaptive execution can split a hot (caller, account)
+    key across tasks in inner and anti joins, never in a full outer join.
+    """
     c = call_side(calls, tz)
-    paired = c.join(leads, _match(c, leads), "full")
+    lead_cols = [F.col(x) for x in leads.columns]
+    pairs = c.join(leads, _match(c, leads), "inner").select(*c.columns, *lead_cols)
+    call_keys = (c.select(F.col("att_callerid").alias("callerid"), F.col("att_af_acct").alias("af_acct"))
+                  .where(F.col("callerid").isNotNull() & F.col("af_acct").isNotNull()).distinct())
+    lead_keys = (leads.select(F.col("callerid").alias("att_callerid"), F.col("af_acct").alias("att_af_acct"))
+                      .where(F.col("att_callerid").isNotNull() & F.col("att_af_acct").isNotNull()).distinct())
+    calls_only = c.join(lead_keys, ["att_callerid", "att_af_acct"], "left_anti")
+    leads_only = leads.join(call_keys, ["callerid", "af_acct"], "left_anti")
+    paired = pairs.unionByName(calls_only, allowMissingColumns=True) \
+                  .unionByName(leads_only, allowMissingColumns=True)
     with_practice = paired.join(practice_attributes(practices), "practice_id", "left")
     return with_practice.select(*RECONCILE_COLUMNS)
 
