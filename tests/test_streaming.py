@@ -111,3 +111,52 @@ def test_feed_vintage_stream_matches_batch(spark, root):
     track_feed_vintage(spark, stream_of(spark, folder_in, schema), work)
     got = spark.read.parquet(f"{work}/vintage")
     same(got, feed_vintage(read_table(spark, root, "feed_files")))
+
+
+def _pieces(spark, root, table, pieces=PIECES, seed=11):
+    df = read_table(spark, root, table)
+    shuffled = df.withColumn("_r", F.rand(seed)).orderBy("_r").drop("_r")
+    return [shuffled.where(F.pmod(F.xxhash64(*df.columns), F.lit(pieces)) == i) for i in range(pieces)], df.schema
+
+
+def _forget_last_commit(checkpoint):
+    """Simulate a crash after the sink wrote a batch but before the stream
+    recorded it: the restarted stream replays that batch."""
+    commits = sorted((p for p in os.listdir(f"{checkpoint}/commits") if p.isdigit()), key=int)
+    os.unlink(f"{checkpoint}/commits/{commits[-1]}")
+    crc = f"{checkpoint}/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.unlink(crc)
+
+
+def test_call_ingest_survives_crash_and_restart(spark, root):
+    parts, schema = _pieces(spark, root, "call_report_lines")
+    watched = tempfile.mkdtemp(prefix="watched-")
+    work = tempfile.mkdtemp(prefix="calls-restart-")
+    tolls = read_table(spark, root, "toll_accounts")
+    files = read_table(spark, root, "feed_files")
+    for i in (0, 1):
+        parts[i].coalesce(1).write.parquet(f"{watched}/p{i}")
+    ingest_calls(spark, stream_of(spark, watched, schema), tolls, files, work)
+    _forget_last_commit(f"{work}/_checkpoint")
+    for i in (2, 3):
+        parts[i].coalesce(1).write.parquet(f"{watched}/p{i}")
+    ingest_calls(spark, stream_of(spark, watched, schema), tolls, files, work)
+    got = spark.read.parquet(f"{work}/calls").select(*call_plans.CALL_COLUMNS)
+    same(got, call_plans.load_calls(read_table(spark, root, "call_report_lines"), tolls))
+
+
+def test_message_ingest_survives_crash_and_restart(spark, root):
+    parts, schema = _pieces(spark, root, "message_sheet_rows")
+    watched = tempfile.mkdtemp(prefix="watched-")
+    work = tempfile.mkdtemp(prefix="messages-restart-")
+    files = read_table(spark, root, "feed_files")
+    for i in (0, 1):
+        parts[i].coalesce(1).write.parquet(f"{watched}/p{i}")
+    ingest_messages(spark, stream_of(spark, watched, schema), files, work)
+    _forget_last_commit(f"{work}/_checkpoint")
+    for i in (2, 3):
+        parts[i].coalesce(1).write.parquet(f"{watched}/p{i}")
+    ingest_messages(spark, stream_of(spark, watched, schema), files, work)
+    got = spark.read.parquet(f"{work}/messages").select(*message_plans.MESSAGE_COLUMNS)
+    same(got, message_plans.load_messages(read_table(spark, root, "message_sheet_rows")))
