@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.lake import Lake
+from leadflow.session import CHECKPOINT_KEY
 from leadflow.plans import (call_analytics, calls, files, forms, history, inbound, leads,
                             lookups, messages, reconcile)
 from leadflow.sources import call_reports, form_pages, json_docs, message_sheets, run_logs
@@ -24,6 +25,19 @@ INBOUND_AS_OF = dt.date(2023, 4, 1)
 
 # -- typed feeds ---------------------------------------------------------------
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Materialise an input that a job reads several times.
+
+    With a shared work folder configured (``spark.checkpoint.dir``) the
+    frame is checkpointed there once, so later branches read the result
+    instead of re-running its shuffles; otherwise it stays lazy.
+    """
+    spark = df.sparkSession
+    if spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def _calls(lake: Lake) -> DataFrame:
     return calls.load_calls(lake.call_report_lines, lake.toll_accounts)
 
@@ -114,14 +128,15 @@ def client_billables(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_calls(spark: SparkSession, root: str) -> DataFrame:
     """Every call paired with every lead of the same caller and account."""
     lake = Lake(spark, root)
-    return reconcile.reconcile_calls(_calls(lake), _live_leads(lake), _practices(lake)).orderBy(
+    return reconcile.reconcile_calls(_shared(_calls(lake)), _shared(_live_leads(lake)),
+                                     _practices(lake)).orderBy(
         F.col("att_connected").asc_nulls_last())
 
 
 def call_master(spark: SparkSession, root: str) -> DataFrame:
     """One row per call with the distinct details of its leads."""
     lake = Lake(spark, root)
-    return reconcile.call_master(_calls(lake), _live_leads(lake), _practices(lake))
+    return reconcile.call_master(_shared(_calls(lake)), _shared(_live_leads(lake)), _practices(lake))
 
 
 def unmatched_leads(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +154,7 @@ def calls_without_leads(spark: SparkSession, root: str) -> DataFrame:
 def lead_source_call_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each lead with the latest earlier call of its caller and account."""
     lake = Lake(spark, root)
-    return reconcile.lead_source_call_asof(_calls(lake), _live_leads(lake))
+    return reconcile.lead_source_call_asof(_shared(_calls(lake)), _shared(_live_leads(lake)))
 
 
 def unknown_practice_leads(spark: SparkSession, root: str) -> DataFrame:
@@ -470,7 +485,7 @@ def call_conversion_model(spark: SparkSession, root: str) -> DataFrame:
 def lead_delivery_latency(spark: SparkSession, root: str) -> DataFrame:
     """Seconds from call to lead delivery per account and channel."""
     lake = Lake(spark, root)
-    tied = reconcile.lead_source_call_asof(_calls(lake), _live_leads(lake))
+    tied = reconcile.lead_source_call_asof(_shared(_calls(lake)), _shared(_live_leads(lake)))
     return call_analytics.lead_delivery_latency(tied)
 
 

@@ -164,42 +164,68 @@ def flag_matched_calls(calls: DataFrame, leads: DataFrame) -> DataFrame:
 
 def lead_source_call_asof(calls: DataFrame, leads: DataFrame, tz: str = CENTRAL) -> DataFrame:
     """Each lead with the latest call by the same caller to the same account
-    at or before the lead was processed.
+    at or before the lead was processed (ties: the smallest toll).
 
-    An as-of join without pairing: calls and leads of one (caller, account)
-    form one time-ordered sequence, and each lead takes the last call seen
-    before it. Calls sort before leads at the same instant (at-or-before),
-    and among calls of one instant the smallest toll sorts last so that it
-    wins. Calls of callers with no lead are dropped before the shuffle.
+    An as-of join without pairing, split by day so that a hot caller and
+    account spreads over many tasks:
+
+    1. within each (caller, account, local day) calls and leads form one
+       time-ordered sequence and each lead takes the last call before it
+       (calls sort before leads at the same instant; among calls of one
+       instant the smallest toll sorts last);
+    2. a lead with no such call that day takes the last call of the latest
+       earlier day, found in a sequence of one summary row per key and day.
+
+    Calls of callers with no lead are dropped before any shuffle.
     """
-    lead_keys = _lead_keys(leads)
-    c = (calls.join(lead_keys, ["number_orig", "acct_af"], "left_semi")
+    keys = ["callerid", "af_acct"]
+    c = (calls.join(_lead_keys(leads), ["number_orig", "acct_af"], "left_semi")
               .select(F.col("number_orig").alias("callerid"), F.col("acct_af").alias("af_acct"),
                       instant_to_wall_clock(F.col("connected"), tz).alias("t"),
-                      F.lit(0).alias("kind"), F.col("number_dial").alias("toll"),
-                      F.lit(None).cast("int").alias("practice_id"),
-                      F.lit(None).cast("string").alias("delivery_code"),
-                      F.lit(None).cast("timestamp_ntz").alias("processed"),
-                      F.lit(None).cast("date").alias("lead_delivery_date")))
-    matchable = leads.where(F.col("callerid").isNotNull() & F.col("af_acct").isNotNull())
-    orphans = leads.where(F.col("callerid").isNull() | F.col("af_acct").isNull())
-    lv = matchable.select("callerid", "af_acct", F.col("processed").alias("t"),
-                          F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("toll"),
-                          "practice_id", "delivery_code", "processed", "lead_delivery_date")
-    events = c.unionByName(lv)
-    w = (Window.partitionBy("callerid", "af_acct")
-               .orderBy(F.col("t").asc_nulls_first(), "kind", F.col("toll").desc_nulls_last())
+                      F.col("number_dial").alias("toll"))
+              .withColumn("day", F.to_date("t")))
+    lead_cols = ["af_acct", "callerid", "practice_id", "delivery_code", "processed", "lead_delivery_date"]
+    matchable = (leads.where(F.col("callerid").isNotNull() & F.col("af_acct").isNotNull()
+                             & F.col("processed").isNotNull())
+                      .select(*lead_cols).withColumn("day", F.to_date("processed")))
+    unmatchable = (leads.where(F.col("callerid").isNull() | F.col("af_acct").isNull()
+                               | F.col("processed").isNull()).select(*lead_cols))
+
+    # 1. same-day as-of
+    call_events = c.select(*keys, "day", "t", F.lit(0).alias("kind"), "toll",
+                           *[F.lit(None).cast(matchable.schema[x].dataType).alias(x)
+                             for x in ("practice_id", "delivery_code", "processed", "lead_delivery_date")])
+    lead_events = matchable.select(*keys, "day", F.col("processed").alias("t"), F.lit(1).alias("kind"),
+                                   F.lit(None).cast("bigint").alias("toll"), "practice_id",
+                                   "delivery_code", "processed", "lead_delivery_date")
+    w = (Window.partitionBy(*keys, "day")
+               .orderBy("t", "kind", F.col("toll").desc_nulls_last())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     last_call = F.last(F.when(F.col("kind") == 0, F.struct(F.col("t").alias("at"), "toll")),
                        ignorenulls=True).over(w)
-    tied = (events.withColumn("_call", last_call).where(F.col("kind") == 1)
-                  .select("af_acct", "callerid", "practice_id", "delivery_code", "processed",
-                          "lead_delivery_date",
-                          F.when(F.col("processed").isNotNull(), F.col("_call.at")).alias("call_connected"),
-                          F.when(F.col("processed").isNotNull(), F.col("_call.toll")).alias("call_toll")))
-    out = tied.unionByName(
-        orphans.select("af_acct", "callerid", "practice_id", "delivery_code", "processed",
-                       "lead_delivery_date", F.lit(None).cast("timestamp_ntz").alias("call_connected"),
-                       F.lit(None).cast("bigint").alias("call_toll")))
+    same_day = (call_events.unionByName(lead_events).withColumn("_call", last_call)
+                           .where(F.col("kind") == 1))
+
+    # 2. latest call of an earlier day, over one row per key and day
+    daily = (c.groupBy(*keys, "day")
+              .agg(F.max_by(F.struct(F.col("t").alias("at"), "toll"),
+                            F.struct("t", -F.col("toll"))).alias("_last"))
+              .withColumn("kind", F.lit(1)))
+    lead_days = (same_day.where(F.col("_call").isNull()).select(*keys, "day").distinct()
+                         .withColumn("kind", F.lit(0))
+                         .withColumn("_last", F.lit(None).cast(daily.schema["_last"].dataType)))
+    wd = (Window.partitionBy(*keys).orderBy("day", "kind")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = (daily.unionByName(lead_days)
+                    .withColumn("_prev", F.last("_last", ignorenulls=True).over(wd))
+                    .where(F.col("kind") == 0).select(*keys, "day", "_prev"))
+
+    tied = (same_day.join(earlier, [*keys, "day"], "left")
+                    .withColumn("_c", F.coalesce("_call", "_prev"))
+                    .select(*lead_cols, F.col("_c.at").alias("call_connected"),
+                            F.col("_c.toll").alias("call_toll")))
+    out = tied.unionByName(unmatchable.select(
+        *lead_cols, F.lit(None).cast("timestamp_ntz").alias("call_connected"),
+        F.lit(None).cast("bigint").alias("call_toll")))
     lag = F.timestamp_diff("SECOND", F.col("call_connected"), F.col("processed"))
     return out.withColumn("lag_seconds", lag.cast("bigint"))

@@ -27,6 +27,7 @@ def build_session(master: str | None = None, app_name: str = "leadflow",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -42,9 +43,11 @@ def work_root(spark: SparkSession) -> str:
     Persisted state (stream checkpoints, merged tables, graph iterations)
     lives below it so that any executor can reach it after a failure.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    root = configured or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

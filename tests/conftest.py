@@ -22,10 +22,8 @@ def data_dir() -> str:
 def spark():
     session = build_session("local[4]", app_name="leadflow-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_KEY, None):
-        scratch = tempfile.mkdtemp(prefix="leadflow-tests-")
-        session.conf.set(CHECKPOINT_KEY, scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    if not session.conf.get(CHECKPOINT_KEY, None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leadflow-tests-"))
     yield session
 
 
