@@ -76,12 +76,3 @@ def hash_sample(df: DataFrame, key_cols: Sequence[str], fraction: float, seed: i
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
     u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / float(1 << 53)
     return df.where(u < F.lit(fraction))
-
-
-def null_safe_join_cond(left: DataFrame, right: DataFrame, pairs) -> Column:
-    """Equality on column pairs where NULL equals NULL."""
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond

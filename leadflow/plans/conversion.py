@@ -44,7 +44,7 @@ def conversion_features(calls: DataFrame, leads: DataFrame, tz: str = CENTRAL) -
         (u < F.lit(TRAIN_SHARE)).alias("in_training"))
 
 
-def conversion_pipeline() -> Pipeline:
+def conversion_estimator() -> Pipeline:
     inputs = {"account": "account", "toll": "toll", "hour": "hour", "state": "state_key"}
     indexers = [StringIndexer(inputCol=src, outputCol=f"{name}_ix", handleInvalid="keep")
                 for name, src in inputs.items()]
@@ -58,7 +58,7 @@ def conversion_pipeline() -> Pipeline:
 
 
 def fit_conversion_model(features: DataFrame) -> PipelineModel:
-    return conversion_pipeline().fit(features.where(F.col("in_training")))
+    return conversion_estimator().fit(features.where(F.col("in_training")))
 
 
 def score_calls(model: PipelineModel, features: DataFrame) -> DataFrame:
