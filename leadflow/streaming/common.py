@@ -22,10 +22,15 @@ from leadflow.lake import table_path
 from leadflow.session import work_root
 
 
+# Version of the persisted state layout; a new layout starts new folders
+# instead of resuming state written in an older one.
+STATE_LAYOUT = "3"
+
+
 def job_folder(spark: SparkSession, job: str, source_root: str) -> str:
     """Folder under the shared work root for one job over one source root."""
     tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/streams/{job}/{tag}"
+    return f"{work_root(spark)}/streams/v{STATE_LAYOUT}/{job}/{tag}"
 
 
 def table_stream(spark: SparkSession, root: str, table: str,
