@@ -92,8 +92,15 @@ def with_reject_reason(first: DataFrame) -> DataFrame:
     return first.withColumn("reject_reason", reason)
 
 
-def _accepted(first: DataFrame) -> DataFrame:
-    return with_reject_reason(first).where(F.col("reject_reason").isNull())
+def _accepted(first: DataFrame, strict: bool = False) -> DataFrame:
+    checked = with_reject_reason(first)
+    if strict:
+        message = F.concat(F.lit("call line cannot be loaded ("), F.col("reject_reason"),
+                           F.lit("): "), F.col("file_path"), F.lit(" line "),
+                           F.col("line_no").cast("string"))
+        return checked.where(F.when(F.col("reject_reason").isNotNull(),
+                                    F.raise_error(message)).isNull())
+    return checked.where(F.col("reject_reason").isNull())
 
 
 def typed_columns(accepted: DataFrame) -> DataFrame:
@@ -112,18 +119,22 @@ def typed_columns(accepted: DataFrame) -> DataFrame:
         *[c for c in accepted.columns if c == "report_day"])
 
 
-def typed_calls(lines: DataFrame, toll_accounts: DataFrame) -> DataFrame:
+def typed_calls(lines: DataFrame, toll_accounts: DataFrame, strict: bool = False) -> DataFrame:
     """Accepted calls with typed columns plus the line they came from
-    (``file_path``, ``line_no``, ``file_acct``) and the ``wall_clock``."""
-    typed = typed_columns(_accepted(first_call_lines(lines)))
+    (``file_path``, ``line_no``, ``file_acct``) and the ``wall_clock``.
+
+    Lenient (default): a first line that fails a field check or falls in a
+    clock-change gap or overlap is quarantined (see ``call_cast_rejects`` and
+    ``dst_ambiguous_calls``). Strict: such a line fails the job."""
+    typed = typed_columns(_accepted(first_call_lines(lines), strict))
     tolls = toll_lookup(toll_accounts).select(F.col("toll").alias("number_dial"),
                                                F.col("account").alias("acct_af"))
     return typed.join(tolls, "number_dial", "left")
 
 
-def load_calls(lines: DataFrame, toll_accounts: DataFrame) -> DataFrame:
+def load_calls(lines: DataFrame, toll_accounts: DataFrame, strict: bool = False) -> DataFrame:
     """One typed row per call (the ``att_data`` table)."""
-    return typed_calls(lines, toll_accounts).select(*CALL_COLUMNS)
+    return typed_calls(lines, toll_accounts, strict).select(*CALL_COLUMNS)
 
 
 def call_cast_rejects(lines: DataFrame) -> DataFrame:

@@ -73,26 +73,38 @@ def _kept_rows(rows: DataFrame) -> DataFrame:
     return bound.where(cell("Date/Time").isNotNull())
 
 
-def typed_bound_rows(bound: DataFrame) -> DataFrame:
+def typed_bound_rows(bound: DataFrame, strict: bool = False) -> DataFrame:
     """Typed messages from data rows that already carry their sheet's
-    ``header``; rows without a Date/Time cell are dropped."""
+    ``header``; rows without a Date/Time cell are dropped.
+
+    Lenient (default): a cell that cannot take its type becomes NULL and is
+    listed by ``message_cast_rejects``. Strict: such a cell fails the job."""
     raw = _raw_cells(bound).where(F.col("raw_connected").isNotNull())
+    if strict:
+        bad = None
+        for _, out, t in MESSAGE_SPEC:
+            if t in ("timestamp_ntz", "int", "bigint"):
+                c = F.col(f"raw_{out}").isNotNull() & _type_cell(F.col(f"raw_{out}"), t).isNull()
+                bad = c if bad is None else bad | c
+        message = F.concat(F.lit("message row cannot be typed: "), F.col("file_path"), F.lit(" "),
+                           F.col("sheet_name"), F.lit(" row "), F.col("row_no").cast("string"))
+        raw = raw.where(F.when(bad, F.raise_error(message)).isNull())
     typed = raw.select("file_path", "sheet_name", "row_no",
                        *[_type_cell(F.col(f"raw_{out}"), t).alias(out) for _, out, t in MESSAGE_SPEC],
                        workbook_account("file_path").alias("acct"))
     return typed.withColumn("call_date", F.to_date("connected"))
 
 
-def typed_messages(rows: DataFrame) -> DataFrame:
+def typed_messages(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Kept message rows typed by the declared spec, with their sheet row
     identity (``file_path``, ``sheet_name``, ``row_no``) alongside."""
-    return typed_bound_rows(data_rows_with_header(rows))
+    return typed_bound_rows(data_rows_with_header(rows), strict)
 
 
-def load_messages(rows: DataFrame) -> DataFrame:
+def load_messages(rows: DataFrame, strict: bool = False) -> DataFrame:
     """One typed row per workbook data row (the ``af_message_data`` table);
     never deduplicated."""
-    return typed_messages(rows).select(*MESSAGE_COLUMNS)
+    return typed_messages(rows, strict).select(*MESSAGE_COLUMNS)
 
 
 def message_cast_rejects(rows: DataFrame) -> DataFrame:

@@ -198,3 +198,20 @@ def test_results_do_not_depend_on_partitioning(spark, small_root):
     a = calls.load_calls(lines, tolls)
     b = calls.load_calls(lines.repartition(7).orderBy(F.rand(3)), tolls)
     assert spark_rows(a, a.columns) == spark_rows(b, a.columns)
+
+
+def test_strict_loads_fail_on_untypeable_rows(spark):
+    import pytest
+    a = "/lake/c/Acct 1001 - DAILY CALL DETAIL 2022-11-06.tab.gz"
+    clean = lines_df(spark, report(a, [call("11/06/2022", "09:00:00", "2025550101")]))
+    assert calls.load_calls(clean, tolls_df(spark), strict=True).count() == 1
+    dst = lines_df(spark, report(a, [call("11/06/2022", "01:30:00", "2025550101")]))
+    assert calls.load_calls(dst, tolls_df(spark)).count() == 0
+    with pytest.raises(Exception, match="cannot be loaded"):
+        calls.load_calls(dst, tolls_df(spark), strict=True).collect()
+    rows = spark.createDataFrame(
+        [(SHEET, "S", 1, HEADER_B), (SHEET, "S", 2, ["x", "2025550104", "2022-11-06 12:00:00", "No"])],
+        "file_path string, sheet_name string, row_no int, cells array<string>")
+    assert messages.load_messages(rows).collect()[0].practice_id is None
+    with pytest.raises(Exception, match="cannot be typed"):
+        messages.load_messages(rows, strict=True).collect()
