@@ -145,12 +145,12 @@ def _lead_keys(leads: DataFrame) -> DataFrame:
 
 def unmatched_leads(calls: DataFrame, leads: DataFrame) -> DataFrame:
     """Eligible live leads that no call matches, repeats included."""
-    return leads.join(_call_keys(calls), ["callerid", "af_acct"], "left_anti")
+    return leads.join(_call_keys(calls), ["callerid", "af_acct"], "left_anti").select(*leads.columns)
 
 
 def calls_without_leads(calls: DataFrame, leads: DataFrame) -> DataFrame:
     """Calls without an eligible live lead of the same caller and account."""
-    return calls.join(_lead_keys(leads), ["number_orig", "acct_af"], "left_anti")
+    return calls.join(_lead_keys(leads), ["number_orig", "acct_af"], "left_anti").select(*calls.columns)
 
 
 def flag_matched_calls(calls: DataFrame, leads: DataFrame) -> DataFrame:
