@@ -57,10 +57,6 @@ def _type_cell(raw: Column, sql_type: str) -> Column:
     return raw
 
 
-def _typed(header: str, sql_type: str) -> Column:
-    return _type_cell(cell(header), sql_type)
-
-
 def _raw_cells(bound: DataFrame) -> DataFrame:
     """One text column per declared header (``raw_<output>``), located once
     per row so that typing does not search the header again."""
@@ -68,11 +64,6 @@ def _raw_cells(bound: DataFrame) -> DataFrame:
                         *[cell(h).alias(f"raw_{out}") for h, out, _ in MESSAGE_SPEC])
 
 
-def _kept_rows(rows: DataFrame) -> DataFrame:
-    bound = data_rows_with_header(rows)
-    return bound.where(cell("Date/Time").isNotNull())
-
-
 def typed_bound_rows(bound: DataFrame, strict: bool = False) -> DataFrame:
     """Typed messages from data rows that already carry their sheet's
     ``header``; rows without a Date/Time cell are dropped.
@@ -109,17 +100,17 @@ def load_messages(rows: DataFrame, strict: bool = False) -> DataFrame:
 
 def message_cast_rejects(rows: DataFrame) -> DataFrame:
     """Cells of typed columns whose text cannot take the declared type."""
-    kept = _kept_rows(rows)
-    checks = [(h, t) for h, _, t in MESSAGE_SPEC if t in ("timestamp_ntz", "int", "bigint")]
+    raw = _raw_cells(data_rows_with_header(rows)).where(F.col("raw_connected").isNotNull())
     entries = []
-    for header, sql_type in checks:
-        raw = cell(header)
-        bad = raw.isNotNull() & _typed(header, sql_type).isNull()
-        entries.append(F.when(bad, F.struct(F.lit(header).alias("column_name"),
-                                            raw.alias("value"))))
+    for header, out, sql_type in MESSAGE_SPEC:
+        if sql_type not in ("timestamp_ntz", "int", "bigint"):
+            continue
+        text = F.col(f"raw_{out}")
+        bad = text.isNotNull() & _type_cell(text, sql_type).isNull()
+        entries.append(F.when(bad, F.struct(F.lit(header).alias("column_name"), text.alias("value"))))
     failures = F.filter(F.array(*entries), lambda x: x.isNotNull())
-    return (kept.select("file_path", "sheet_name", "row_no", F.explode(failures).alias("f"))
-                .select("file_path", "sheet_name", "row_no", "f.column_name", "f.value"))
+    return (raw.select("file_path", "sheet_name", "row_no", F.explode(failures).alias("f"))
+               .select("file_path", "sheet_name", "row_no", "f.column_name", "f.value"))
 
 
 def invalid_message_states(rows: DataFrame) -> DataFrame:
