@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from leadflow.lake import Lake
 from leadflow.session import CHECKPOINT_KEY
-from leadflow.plans import (call_analytics, calls, files, forms, history, inbound, leads,
-                            lookups, messages, reconcile)
+from leadflow.streaming.common import job_folder
+from leadflow.functions.domains import STATE_CODES, outside_domain
+from leadflow.plans import (billing_reports, call_analytics, calls, conversion, files, forms,
+                            history, identity, inbound, leads, ledger, lookups, messages,
+                            reconcile, refresh)
 from leadflow.sources import call_reports, form_pages, json_docs, message_sheets, run_logs
 
 # Run date of the database extract: the day after the last live activity.
@@ -188,21 +191,19 @@ def inactive_practice_leads(spark: SparkSession, root: str) -> DataFrame:
 
 def top_practices_per_account(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Each account's five practices with the most unique billables."""
-    from leadflow.plans.billing_reports import top_practices_per_account as top
-    return top(_unique_billables(Lake(spark, root)), k)
+    return billing_reports.top_practices_per_account(_unique_billables(Lake(spark, root)), k)
 
 
 def billable_counts_per_practice_month(spark: SparkSession, root: str) -> DataFrame:
     """Unique billables per practice and month of first delivery."""
-    from leadflow.plans.billing_reports import billable_counts_per_practice_month as counts
-    return counts(_unique_billables(Lake(spark, root)))
+    return billing_reports.billable_counts_per_practice_month(_unique_billables(Lake(spark, root)))
 
 
 def client_monthly_invoice(spark: SparkSession, root: str) -> DataFrame:
     """Billable leads per client company and month."""
-    from leadflow.plans.billing_reports import client_monthly_invoice as invoice
     lake = Lake(spark, root)
-    return invoice(leads.client_billables(_unique_billables(lake), _practices(lake)))
+    return billing_reports.client_monthly_invoice(
+        leads.client_billables(_unique_billables(lake), _practices(lake)))
 
 
 # -- call audits and analytics ------------------------------------------------------
@@ -257,7 +258,6 @@ def unmapped_toll_calls(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_state_codes(spark: SparkSession, root: str) -> DataFrame:
     """Call and message states outside the state and territory codes."""
-    from leadflow.functions.domains import STATE_CODES, outside_domain
     lake = Lake(spark, root)
     kept = calls.typed_calls(lake.call_report_lines, lake.toll_accounts)
     bad_calls = kept.where(outside_domain("state", STATE_CODES)).select(
@@ -446,15 +446,12 @@ def refresh_error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def caller_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Phone numbers grouped into one identity per caller."""
-    from leadflow.plans.identity import caller_identity_clusters as clusters
-    return clusters(_live_leads(Lake(spark, root)))
+    return identity.caller_identity_clusters(_live_leads(Lake(spark, root)))
 
 
 def append_billables_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Append this root's validated unique billables to its ledger (kept
     under the shared work folder) and return the ledger."""
-    from leadflow.plans import ledger
-    from leadflow.streaming.common import job_folder
     lake = Lake(spark, root)
     live = _live_leads(lake)
     deliveries = ledger.deliveries_with_toll(_calls(lake), live, _history(lake))
@@ -467,8 +464,6 @@ def append_billables_ledger(spark: SparkSession, root: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of this root into its warehouse under the shared work
     folder; returns the published unique billables."""
-    from leadflow.plans import refresh
-    from leadflow.streaming.common import job_folder
     warehouse = job_folder(spark, "warehouse", root)
     refresh.refresh(spark, root, warehouse)
     refresh.publish_views(spark, warehouse)
@@ -477,9 +472,8 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 def call_conversion_model(spark: SparkSession, root: str) -> DataFrame:
     """Every call scored with its probability of becoming an eligible lead."""
-    from leadflow.plans.conversion import call_conversion_model as model
     lake = Lake(spark, root)
-    return model(_calls(lake), _live_leads(lake))
+    return conversion.call_conversion_model(_calls(lake), _live_leads(lake))
 
 
 def lead_delivery_latency(spark: SparkSession, root: str) -> DataFrame:

@@ -24,8 +24,8 @@ from leadflow.functions.temporal import (CENTRAL, DURATION_PATTERN, duration_sec
 from leadflow.functions.text import digits_only_long
 from leadflow.operators.relational import keep_first
 from leadflow.plans.lookups import toll_lookup
-from leadflow.sources.call_reports import (LINE_ORDER, RAW_CALL_KEY, call_lines,
-                                           file_account, is_sentinel, parse_call_reports)
+from leadflow.sources.call_reports import (BANNER_LINES, LINE_ORDER, RAW_CALL_KEY, call_lines,
+                                           empty_report_paths, is_sentinel, parse_call_reports)
 
 CALL_COLUMNS = ("number_orig", "number_dial", "number_term", "duration_seconds", "dispo_code",
                 "state", "connected", "call_date", "acct_af")
@@ -155,7 +155,6 @@ def dst_ambiguous_calls(lines: DataFrame) -> DataFrame:
 
 def call_report_audit(lines: DataFrame) -> DataFrame:
     """Per report file, how every line was accounted for."""
-    from leadflow.sources.call_reports import BANNER_LINES, empty_report_paths
     empties = empty_report_paths(lines).distinct().withColumn("empty", F.lit(True))
     parsed = parse_call_reports(lines)
     calls = parsed.where(~is_sentinel("connected_date"))
@@ -240,6 +239,6 @@ def unmapped_toll_calls(lines: DataFrame, toll_accounts: DataFrame) -> DataFrame
 
 
 __all__ = ["CALL_COLUMNS", "call_cast_rejects", "call_report_audit", "dst_ambiguous_calls",
-           "file_account", "filename_toll_account_mismatch", "first_call_lines",
+           "filename_toll_account_mismatch", "first_call_lines",
            "late_reported_calls", "load_calls", "resent_call_conflicts", "typed_calls",
            "unmapped_toll_calls"]

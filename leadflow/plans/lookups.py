@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.operators.relational import last_wins_lookup
+from leadflow.operators.relational import distinct_sorted, last_wins_lookup
 
 PRACTICE_COLUMNS = ("af_practice", "practice_id", "af_acct", "client_id", "lead_ref_id",
                     "lead_company", "status", "lead_email_form")
@@ -42,7 +42,6 @@ def practice_dimension(directory: DataFrame) -> DataFrame:
 def practice_dimension_check(directory: DataFrame) -> DataFrame:
     """Practice ids on two or more directory rows, with their names and
     accounts; such ids split or repeat billing rows."""
-    from leadflow.operators.relational import distinct_sorted
     return (directory.where(F.col("af_prac_id").isNotNull())
                      .groupBy(F.col("af_prac_id").alias("practice_id"))
                      .agg(F.count(F.lit(1)).alias("rows"),
