@@ -67,3 +67,10 @@ def test_no_report_uses_a_cartesian_product(spark, small_root):
                  "form_option_coverage", "already_billed_leads"):
         text = plan_text(getattr(jobs, name)(spark, small_root))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+
+
+@pytest.mark.parametrize("name", ["feed_freshness", "top_practices_per_account"])
+def test_top_k_limits_each_task_before_the_shuffle(spark, small_root, name):
+    text = plan_text(getattr(jobs, name)(spark, small_root))
+    assert re.search(r"WindowGroupLimit .*Partial", text)
+    assert re.search(r"WindowGroupLimit .*Final", text)
