@@ -24,8 +24,9 @@ from leadflow.functions.temporal import (CENTRAL, DURATION_PATTERN, duration_sec
 from leadflow.functions.text import digits_only_long
 from leadflow.operators.relational import keep_first
 from leadflow.plans.lookups import toll_lookup
-from leadflow.sources.call_reports import (BANNER_LINES, LINE_ORDER, RAW_CALL_KEY, call_lines,
-                                           empty_report_paths, is_sentinel, parse_call_reports)
+from leadflow.sources.call_reports import (BANNER_LINES, EMPTY_REPORT_MARKER, LINE_ORDER,
+                                           RAW_CALL_KEY, call_lines, is_sentinel,
+                                           parse_call_reports)
 
 CALL_COLUMNS = ("number_orig", "number_dial", "number_term", "duration_seconds", "dispo_code",
                 "state", "connected", "call_date", "acct_af")
@@ -154,27 +155,30 @@ def dst_ambiguous_calls(lines: DataFrame) -> DataFrame:
 
 
 def call_report_audit(lines: DataFrame) -> DataFrame:
-    """Per report file, how every line was accounted for."""
-    empties = empty_report_paths(lines).distinct().withColumn("empty", F.lit(True))
-    parsed = parse_call_reports(lines)
-    calls = parsed.where(~is_sentinel("connected_date"))
+    """Per report file, how every line was accounted for: banner, sentinel,
+    duplicate (a later copy of a raw call key), rejected (a first copy that
+    cannot be loaded) or kept.
+
+    One aggregation over the raw lines gives each file's line count, banner
+    lines and empty flag; one pass over the parsed data lines, joined to the
+    first copies by (file, line), classifies the rest.
+    """
+    first_cell = F.substring_index(F.col("line"), "\t", 1)
+    per_file = lines.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("line_no") < BANNER_LINES, 1)).alias("banner_all"),
+        F.bool_or((F.col("line_no") == 0) & first_cell.contains(EMPTY_REPORT_MARKER)).alias("empty"))
     first = with_reject_reason(first_call_lines(lines)).select(
         "file_path", "line_no", F.col("reject_reason").isNotNull().alias("rejected"))
-    per_line = (calls.select("file_path", "line_no").join(first, ["file_path", "line_no"], "left")
-                     .select("file_path",
-                             F.when(F.col("rejected").isNull(), "duplicate")
-                              .when(F.col("rejected"), "rejected").otherwise("kept").alias("kind")))
-    sentinels = parsed.where(is_sentinel("connected_date")).select(
-        "file_path", F.lit("sentinel").alias("kind"))
-    classified = per_line.unionByName(sentinels)
-    counts = classified.groupBy("file_path").agg(
-        *[F.count(F.when(F.col("kind") == k, 1)).alias(f"{k}_lines")
-          for k in ("sentinel", "duplicate", "rejected", "kept")])
-    totals = lines.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("line_no") < BANNER_LINES, 1)).alias("banner_all"))
-    out = (totals.join(empties, "file_path", "left").join(counts, "file_path", "left")
-                 .withColumn("empty", F.coalesce("empty", F.lit(False))))
+    parsed = parse_call_reports(lines).select(
+        "file_path", "line_no", is_sentinel("connected_date").alias("sentinel"))
+    kind = (F.when(F.col("sentinel"), "sentinel").when(F.col("rejected").isNull(), "duplicate")
+             .when(F.col("rejected"), "rejected").otherwise("kept"))
+    counts = (parsed.join(first, ["file_path", "line_no"], "left")
+                    .groupBy("file_path")
+                    .agg(*[F.count(F.when(kind == k, 1)).alias(f"{k}_lines")
+                           for k in ("sentinel", "duplicate", "rejected", "kept")]))
+    out = per_file.join(counts, "file_path", "left")
     zero = F.lit(0).cast("bigint")
 
     def count_or_zero(c: str) -> Column:
