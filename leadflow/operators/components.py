@@ -1,13 +1,13 @@
 """Connected components of an edge list, as iterated DataFrame joins.
 
-Every node starts with the smallest id among itself and its neighbours.
-Each round then (1) takes the smallest label among a node's neighbours and
-(2) jumps to the label of its label (pointer jumping), so labels move along
-chains exponentially fast instead of one hop per round. A round is two joins
-and one aggregation with a map-side partial minimum; the loop stops when no
-label changes. Each round's labels are checkpointed to the shared work
-folder, which cuts the plan's lineage and lets a lost executor's work be
-re-read instead of recomputed from the start.
+Each round links every node's larger neighbours to its smallest neighbour, and
+then every node's smaller neighbours to the smallest of them. Both steps keep
+the components as they are and shorten every path, until each component is a
+star around its smallest node; the number of rounds grows with the logarithm of
+the longest path. A round's links are checkpointed to the shared work folder,
+which cuts the plan's lineage, so a lost executor's work is read again instead
+of recomputed from the start. The smallest neighbours are checkpointed before
+the join, so adaptive execution can split a node with very many links.
 """
 
 from __future__ import annotations
@@ -17,40 +17,30 @@ from pyspark.sql import functions as F
 
 from leadflow.session import work_root
 
-MAX_ROUNDS = 64
 
+def _smallest_neighbour(links: DataFrame) -> DataFrame:
+    return links.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low")).checkpoint()
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node id of
     the node's component. ``nodes`` has a ``node`` column; ``edges`` has
     ``src`` and ``dst``; ids are comparable (e.g. bigint)."""
-    spark = nodes.sparkSession
-    work_root(spark)
-    sym = (edges.select("src", "dst")
-                .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                .where(F.col("src") != F.col("dst"))
-                .distinct()
-                .checkpoint())
-    all_nodes = nodes.select("node").unionByName(sym.select(F.col("src").alias("node"))).distinct()
-    labels = (all_nodes.join(sym.withColumnRenamed("src", "node"), "node", "left")
-                       .groupBy("node")
-                       .agg(F.least(F.col("node"), F.min("dst")).alias("label"))
-                       .checkpoint())
-    for _ in range(max_rounds):
-        neighbour = (sym.join(labels.withColumnRenamed("node", "dst")
-                                    .withColumnRenamed("label", "nlabel"), "dst")
-                        .groupBy(F.col("src").alias("node")).agg(F.min("nlabel").alias("nmin")))
-        step = (labels.join(neighbour, "node", "left")
-                      .select("node", F.least("label", F.coalesce("nmin", "label")).alias("label")))
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left") \
-                   .select(F.col("a.node").alias("node"),
-                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        jump = jump.checkpoint()
-        changed = (jump.join(labels.withColumnRenamed("label", "old"), "node")
-                       .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jump
-        if changed == 0:
+    work_root(nodes.sparkSession)
+    links = (edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                  .where("src != dst").distinct().checkpoint())
+    state = None
+    while True:
+        before, state = state, links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(src, dst))")).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        large = (both.where("dst > src").join(_smallest_neighbour(both), "src")
+                     .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct().checkpoint())
+        low = _smallest_neighbour(large)
+        links = (large.join(low, "src").where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                      .unionByName(low.withColumnRenamed("low", "dst")).distinct().checkpoint())
+    every = nodes.select("node").unionByName(edges.select(F.col("src").alias("node"))) \
+                 .unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    return (every.join(links.withColumnRenamed("src", "node"), "node", "left")
+                 .select("node", F.coalesce("dst", "node").alias("component")))
