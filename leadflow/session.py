@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -41,13 +43,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Persisted state (stream checkpoints, merged tables, graph iterations)
-    lives below it so that any executor can reach it after a failure.
+    lives below it so that any executor can reach it after a failure. Where
+    it is unset, a local session gets a temporary folder and a cluster fails.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     root = configured or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all machines share")
+        root = tempfile.mkdtemp(prefix="leadflow-work-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
