@@ -37,7 +37,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def hide_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace credentials in the texts; every document stays."""
-    return without_credentials(docs)
+    return without_credentials(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
