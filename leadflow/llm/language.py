@@ -139,8 +139,11 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lan
     own. Earlier columns named language and confidence are replaced.
     """
     docs = docs.drop("language", "confidence")
-    fit = (docs.select(F.substring(text, 1, FIT_CHARS).alias("t"), F.lower(declared).alias("l")).where("t RLIKE '\\\\p{L}' AND l != ''")
-               .orderBy(F.xxhash64("t"), "l").limit(FIT_TEXTS).collect())
+    labelled = docs.select(F.substring(text, 1, FIT_CHARS).alias("t"), F.lower(declared).alias("l")).where("t RLIKE '\\\\p{L}' AND l != ''") \
+                   .withColumn("h", F.xxhash64("t", "l"))
+    # Hashes alone are ranked, so that tasks don't each send a full sample of texts.
+    last = labelled.select("h").distinct().orderBy("h").limit(FIT_TEXTS).agg(F.max("h")).first()[0]
+    fit = labelled.where(F.col("h") <= F.lit(last)).dropDuplicates(["h"]).collect()
     languages = sorted({r.l for r in fit})
     model = fit_trigrams([r.t for r in fit], [r.l for r in fit], languages)
     guesses = docs.select(F.col(text).alias("text"), F.col(declared).cast("string").alias("declared"), F.col(address).cast("string").alias("address")) \
