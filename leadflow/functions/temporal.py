@@ -142,12 +142,18 @@ def duration_seconds(text: Column | str) -> Column:
     return F.when(t.rlike(DURATION_PATTERN), h * 3600 + m * 60 + s)
 
 
+#: Serial number of 9999-12-31.
+LAST_SERIAL_DAY = 2958465
+
+
 def spreadsheet_serial_to_wall_clock(serial: Column | str) -> Column:
     """A spreadsheet serial day number (days since 1899-12-30) as a wall clock,
-    rounded to the second."""
-    days = _col(serial).cast("decimal(30,12)")
-    secs = F.round(days * F.lit(86400), 0).cast("decimal(18,6)")
-    return F.expr("TIMESTAMP_NTZ'1899-12-30 00:00:00'") + F.make_dt_interval(secs=secs)
+    rounded to the second. Text that isn't a number, or names a day outside
+    the years 1900 to 9999, gives NULL."""
+    days = _col(serial).try_cast("decimal(30,12)")
+    secs = F.round(days.try_cast("decimal(20,12)") * F.lit(86400), 0).try_cast("decimal(18,6)")
+    return F.when((days >= 1) & (days < LAST_SERIAL_DAY),
+                  F.expr("TIMESTAMP_NTZ'1899-12-30 00:00:00'") + F.make_dt_interval(secs=secs))
 
 
 def month_text(d: Column | str) -> Column:

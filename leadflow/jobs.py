@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.lake import Lake
-from leadflow.session import CHECKPOINT_KEY
+from leadflow.session import CHECKPOINT_KEY, work_root
+from leadflow.sinks import write_document, write_text_lines
+from leadflow.sinks.versions import new_version
 from leadflow.streaming.common import job_folder
 from leadflow.functions.domains import STATE_CODES, outside_domain
 from leadflow.plans import (billing_reports, call_analytics, calls, conversion, files, forms,
@@ -41,6 +43,16 @@ def _shared(df: DataFrame) -> DataFrame:
     return df
 
 
+def _written(df: DataFrame, name: str, lake: Lake | None = None, feed: str | None = None) -> DataFrame:
+    """Write ``df`` as the current table ``name`` in the work folder, with its
+    feed's vintage if given, and read it back."""
+    spark = df.sparkSession
+    path = new_version(df, work_root(spark), name)
+    if lake and feed:
+        new_version(files.feed_vintage(lake.feed_files).where(F.col("feed") == feed), work_root(spark), f"{name}_vintage")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _calls(lake: Lake) -> DataFrame:
     return calls.load_calls(lake.call_report_lines, lake.toll_accounts)
 
@@ -75,33 +87,38 @@ def _unique_billables(lake: Lake) -> DataFrame:
 
 def load_calls(spark: SparkSession, root: str) -> DataFrame:
     """Typed, deduplicated calls with the toll map's account."""
-    return _calls(Lake(spark, root))
+    lake = Lake(spark, root)
+    return _written(_calls(lake), "att_data", lake, "calls")
 
 
 def load_messages(spark: SparkSession, root: str) -> DataFrame:
     """Typed answering-service messages bound by header name."""
-    return _messages(Lake(spark, root))
+    lake = Lake(spark, root)
+    return _written(_messages(lake), "af_message_data", lake, "messages")
 
 
 def load_form_leads(spark: SparkSession, root: str) -> DataFrame:
     """Typed web-form submissions with resolved practice ids."""
-    return _forms(Lake(spark, root))
+    return _written(_forms(Lake(spark, root)), "f_lead_email_form")
 
 
 def load_practices(spark: SparkSession, root: str) -> DataFrame:
     """The practice dimension."""
-    return _practices(Lake(spark, root))
+    lake = Lake(spark, root)
+    _written(lookups.toll_lookup(lake.toll_accounts), "toll_lookup")
+    return _written(_practices(lake), "d_practice")
 
 
 def load_history(spark: SparkSession, root: str) -> DataFrame:
     """Typed historical deliveries."""
-    return _history(Lake(spark, root))
+    return _written(_history(Lake(spark, root)), "prior_billables")
 
 
 def load_inbound_window(spark: SparkSession, root: str, as_of: dt.date = INBOUND_AS_OF) -> DataFrame:
     """Carrier database calls of the ten days before ``as_of``."""
     lake = Lake(spark, root)
-    return inbound.load_inbound_window(lake.inbound_calls, lake.toll_accounts, as_of)
+    _written(spark.sql("SELECT 'inbound_calls' AS feed, current_timestamp() AS vintage"), "inbound_calls_vintage")
+    return _written(inbound.load_inbound_window(lake.inbound_calls, lake.toll_accounts, as_of), "inbound_calls")
 
 
 # -- billing and reconciliation ---------------------------------------------------
@@ -383,7 +400,10 @@ def toll_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_form_options(spark: SparkSession, root: str) -> DataFrame:
     """Drop-down labels of every captured form page, in page order."""
-    return form_pages.extract_form_options(Lake(spark, root).form_pages)
+    options = form_pages.extract_form_options(Lake(spark, root).form_pages)
+    new_version(options, work_root(spark), "form_options",
+                lambda df, path: write_text_lines(df, path, "label", partition_by="page_id", order_by=["page_id", "position"]))
+    return options
 
 
 def form_option_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -394,12 +414,16 @@ def form_option_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def export_practice_map(spark: SparkSession, root: str) -> DataFrame:
     """The directory as one column-oriented JSON document."""
-    return json_docs.export_practice_map(Lake(spark, root).practice_directory)
+    document = json_docs.export_practice_map(Lake(spark, root).practice_directory)
+    new_version(document, work_root(spark), "practice_map", write_document)
+    return document
 
 
 def export_toll_map(spark: SparkSession, root: str) -> DataFrame:
     """The toll map as one JSON object."""
-    return json_docs.export_toll_map(lookups.toll_lookup(Lake(spark, root).toll_accounts))
+    document = json_docs.export_toll_map(lookups.toll_lookup(Lake(spark, root).toll_accounts))
+    new_version(document, work_root(spark), "toll_map", write_document)
+    return document
 
 
 def practice_map_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -434,7 +458,7 @@ def feed_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def parse_run_logs(spark: SparkSession, root: str) -> DataFrame:
     """Refresh log records, one typed row each."""
-    return run_logs.parse_run_logs(Lake(spark, root).log_files)
+    return _written(run_logs.parse_run_logs(Lake(spark, root).log_files), "run_logs")
 
 
 def refresh_error_summary(spark: SparkSession, root: str) -> DataFrame:

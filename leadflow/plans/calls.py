@@ -210,7 +210,7 @@ def resent_call_conflicts(lines: DataFrame) -> DataFrame:
 def late_reported_calls(lines: DataFrame, toll_accounts: DataFrame) -> DataFrame:
     """Kept calls whose first report is dated after the call."""
     calls = typed_calls(lines, toll_accounts)
-    report_date = F.to_date(F.regexp_extract(
+    report_date = F.try_to_date(F.regexp_extract(
         F.regexp_extract(F.col("file_path"), r"([^/]*)$", 1), r".*(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
     return (calls.select("file_path", "line_no", "call_date", report_date.alias("report_date"))
                  .where(F.col("call_date") < F.col("report_date"))

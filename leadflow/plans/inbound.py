@@ -20,7 +20,8 @@ def load_inbound_window(inbound: DataFrame, toll_accounts: DataFrame, as_of: dt.
     """Calls connected strictly after midnight of ``as_of`` minus ``days``,
     shaped like report calls. The window is a plain comparison on the source
     column, so it reaches the scan (or a JDBC source) as a pushed filter."""
-    start = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
+    # As text, since a Python datetime would pass through the driver's time zone.
+    start = f"{as_of - dt.timedelta(days=days)} 00:00:00"
     recent = inbound.where(F.col("connected") > F.lit(start).cast("timestamp_ntz"))
     tolls = toll_lookup(toll_accounts).select(F.col("toll").alias("number_dial"),
                                                F.col("account").alias("acct_af"))

@@ -89,12 +89,14 @@ def validate(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def append_to_ledger(spark: SparkSession, candidates: DataFrame, ledger_path: str,
                      rejects_path: str) -> DataFrame:
-    """Append valid candidates whose id the ledger does not hold yet; write
+    """Append valid candidates whose billing key the ledger does not hold yet; write
     the rejects of this run; returns the ledger."""
     valid, rejects = validate(candidates)
     try:
-        existing_ids = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("id")
-        new = valid.join(existing_ids, "id", "left_anti")
+        # The id is a hash of the key: equal ids may, though rarely, name different billables.
+        held = ["id", "campaign_id", "client_callerid", "practice_id"]
+        existing = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select(*held)
+        new = valid.join(existing, held, "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise

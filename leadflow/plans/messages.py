@@ -147,7 +147,7 @@ def message_column_types(rows: DataFrame) -> DataFrame:
                              "distinct_values")
 
 
-HISTORY_LINE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}) ([^ ]+): (.*)$"
+HISTORY_LINE = r"(?s)^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}) ([^ ]+): (.*)$"
 
 
 def message_history_entries(rows: DataFrame) -> DataFrame:

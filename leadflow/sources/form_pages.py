@@ -15,8 +15,10 @@ def _select_pattern(name: str) -> str:
     return r"(?is)<select\b[^>]*\bname\s*=\s*[\"']" + quoted + r"[\"'][^>]*>(.*?)</select\s*>"
 
 
-# value attribute of an option tag; the tag may span lines.
-OPTION_VALUE = r"(?is)<option\b[^>]*?\bvalue\s*=\s*\"([^\"]*)\""
+# The value attribute of an option tag, after any others; group 2 is its text.
+# The tag may span lines.
+OPTION_VALUE = (r"""(?is)<option(?:\s+(?!value\b)[^\s=>"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?)*"""
+                r"""\s+value\s*=\s*(["'])(.*?)\1""")
 
 
 def extract_form_options(pages: DataFrame, select_name: str = SELECT_NAME) -> DataFrame:
@@ -26,7 +28,7 @@ def extract_form_options(pages: DataFrame, select_name: str = SELECT_NAME) -> Da
     white-space values are dropped and ``position`` counts the kept ones.
     """
     selects = F.regexp_extract_all(F.col("html"), F.lit(_select_pattern(select_name)), 1)
-    values = F.flatten(F.transform(selects, lambda s: F.regexp_extract_all(s, F.lit(OPTION_VALUE), 1)))
+    values = F.flatten(F.transform(selects, lambda s: F.regexp_extract_all(s, F.lit(OPTION_VALUE), 2)))
     kept = F.filter(values, lambda v: ~v.rlike(r"^\s*$"))
     return pages.select("page_id", F.posexplode(kept).alias("position", "label"))
 

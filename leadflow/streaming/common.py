@@ -36,13 +36,13 @@ def job_folder(spark: SparkSession, job: str, source_root: str) -> str:
 def table_stream(spark: SparkSession, root: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed table as a stream of its Parquet files (new files are picked up
-    as they land)."""
+    as they land). The table is one file or a folder of part files; a pattern
+    that only its own name matches finds both."""
     schema = spark.read.parquet(table_path(root, table)).schema
-    reader = (spark.readStream.schema(schema)
-                   .option("pathGlobFilter", f"{table}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(table_path(root, table).removesuffix("t") + "[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema,
