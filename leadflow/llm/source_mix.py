@@ -80,7 +80,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: int = 2,
-                block_words: int = 32, seed: int = 7) -> DataFrame:
+                block_words: int = 16, seed: int = 7) -> DataFrame:
     """Add source_size, target and taken to documents with doc_id, source and size (words).
 
     ``taken`` is how many of the document's words the mix holds, repeats
@@ -109,9 +109,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: floa
     placed = (dealt.join(quotas, ["source_no", "shard"])
                    .withColumn("_end", F.sum("size").over(order))
                    .withColumn("_blocks", F.greatest(F.ceil(F.col("shard_size") / block_words), F.lit(1)))
-                   .withColumn("_quota", F.least("quota", most * F.col("_blocks")))
-                   .withColumn("_rounds", F.floor(F.col("_quota") / F.col("_blocks")))
-                   .withColumn("_extra", F.col("_quota") % F.col("_blocks"))
+                   .withColumn("_quota", F.col("quota") * block_words)
+                   .withColumn("_rounds", F.when(F.col("shard_size") > 0, F.least(F.floor(F.col("_quota") / F.col("shard_size")), F.lit(most))).otherwise(0))
+                   .withColumn("_extra", F.when(F.col("_rounds") < most, F.least("_blocks", F.round(
+                       (F.col("_quota") - F.col("_rounds") * F.col("shard_size")) / block_words).cast("long"))).otherwise(0))
                    .withColumn("_shift", F.pmod(F.xxhash64("source_no", "shard", F.lit(seed + 2)), "_blocks")))
 
     def chosen(block: Column) -> Column:
