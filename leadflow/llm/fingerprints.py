@@ -110,7 +110,8 @@ def compared_with_next(docs: DataFrame) -> DataFrame:
 
     firsts = sorted(map(tuple, docs.select("place", range_of("place").alias("dealt")).groupBy("dealt").agg(F.min("place")).collect()))
     after = [(place, firsts[k - 1][0]) for k, (_, place) in enumerate(firsts)]
-    later = docs.join(spark.createDataFrame(after, "place long, dealt long"), "place").withColumn("later", F.lit(True))
+    # One row per range, so it is small enough to send to all tasks.
+    later = docs.join(F.broadcast(spark.createDataFrame(after, "place long, dealt long")), "place").withColumn("later", F.lit(True))
     dealt = docs.withColumns({"dealt": range_of("place"), "later": F.lit(False)}).unionByName(later)
     return (dealt.repartition(ranges, "dealt").sortWithinPartitions("dealt", "later", "place", "text")
                  .select("later", "doc_id", "text")
