@@ -7,8 +7,12 @@ which columns they need and Spark prunes the rest at the scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from leadflow.session import work_root
+
 CALL_REPORT_LINES = "call_report_lines"
 MESSAGE_SHEET_ROWS = "message_sheet_rows"
 FORM_SUBMISSIONS = "form_submissions"
@@ -30,6 +34,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared work folder and read it back.
+
+    Spark then knows the table's size, so it broadcasts the table only when
+    it is small; otherwise it shuffles it like any scan and can split a hot key.
+    """
+    path = f"{work_root(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Lake:
     """Lazy handles on the input tables of one root."""
 

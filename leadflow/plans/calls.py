@@ -24,9 +24,8 @@ from leadflow.functions.temporal import (CENTRAL, DURATION_PATTERN, duration_sec
 from leadflow.functions.text import digits_only_long
 from leadflow.operators.relational import keep_first
 from leadflow.plans.lookups import toll_lookup
-from leadflow.sources.call_reports import (BANNER_LINES, EMPTY_REPORT_MARKER, LINE_ORDER,
-                                           RAW_CALL_KEY, call_lines, is_sentinel,
-                                           parse_call_reports)
+from leadflow.sources.call_reports import (BANNER_LINES, EMPTY_REPORT_MARKER, FIELD_POSITIONS,
+                                           LINE_ORDER, RAW_CALL_KEY, call_lines, is_sentinel)
 
 CALL_COLUMNS = ("number_orig", "number_dial", "number_term", "duration_seconds", "dispo_code",
                 "state", "connected", "call_date", "acct_af")
@@ -159,35 +158,26 @@ def call_report_audit(lines: DataFrame) -> DataFrame:
     duplicate (a later copy of a raw call key), rejected (a first copy that
     cannot be loaded) or kept.
 
-    One aggregation over the raw lines gives each file's line count, banner
-    lines and empty flag; one pass over the parsed data lines, joined to the
-    first copies by (file, line), classifies the rest.
+    Files are counted twice, over the raw lines and over the first copies;
+    the duplicates are what remains, so lines are never joined to lines.
     """
     first_cell = F.substring_index(F.col("line"), "\t", 1)
+    date = F.get(F.split(F.col("line"), "\t", -1), F.lit(FIELD_POSITIONS["connected_date"]))
+    banner = F.col("line_no") < BANNER_LINES
     per_file = lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("line_no") < BANNER_LINES, 1)).alias("banner_all"),
+        F.count_if(banner).alias("banner_lines"),
+        F.count_if(~banner & is_sentinel(date)).alias("sentinel_lines"),
         F.bool_or((F.col("line_no") == 0) & first_cell.contains(EMPTY_REPORT_MARKER)).alias("empty"))
-    first = with_reject_reason(first_call_lines(lines)).select(
-        "file_path", "line_no", F.col("reject_reason").isNotNull().alias("rejected"))
-    parsed = parse_call_reports(lines).select(
-        "file_path", "line_no", is_sentinel("connected_date").alias("sentinel"))
-    kind = (F.when(F.col("sentinel"), "sentinel").when(F.col("rejected").isNull(), "duplicate")
-             .when(F.col("rejected"), "rejected").otherwise("kept"))
-    counts = (parsed.join(first, ["file_path", "line_no"], "left")
-                    .groupBy("file_path")
-                    .agg(*[F.count(F.when(kind == k, 1)).alias(f"{k}_lines")
-                           for k in ("sentinel", "duplicate", "rejected", "kept")]))
-    out = per_file.join(counts, "file_path", "left")
-    zero = F.lit(0).cast("bigint")
-
-    def count_or_zero(c: str) -> Column:
-        return F.when(F.col("empty"), zero).otherwise(F.coalesce(F.col(c), zero))
-
-    return out.select("file_path", "lines", "empty",
-                      F.when(F.col("empty"), zero).otherwise(F.col("banner_all")).alias("banner_lines"),
-                      *[count_or_zero(f"{k}_lines").alias(f"{k}_lines")
-                        for k in ("sentinel", "duplicate", "rejected", "kept")])
+    rejected = F.col("reject_reason").isNotNull()
+    first = (with_reject_reason(first_call_lines(lines)).groupBy("file_path")
+             .agg(F.count_if(rejected).alias("rejected_lines"), F.count_if(~rejected).alias("kept_lines")))
+    counted = per_file.join(first, "file_path", "left").na.fill(0, ["rejected_lines", "kept_lines"])
+    duplicate = F.col("lines") - sum(F.col(f"{k}_lines") for k in ("banner", "sentinel", "rejected", "kept"))
+    return counted.withColumn("duplicate_lines", duplicate).select(
+        "file_path", "lines", "empty",
+        *[F.when(F.col("empty"), F.lit(0).cast("bigint")).otherwise(F.col(f"{k}_lines")).alias(f"{k}_lines")
+          for k in ("banner", "sentinel", "duplicate", "rejected", "kept")])
 
 
 def resent_call_conflicts(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.temporal import CENTRAL, instant_to_wall_clock, time_of_day_text
-from leadflow.operators.relational import distinct_sorted, merge_distinct_sorted
+from leadflow.lake import stored
+from leadflow.operators.relational import distinct_sorted
 
 RECONCILE_COLUMNS = ("call_date", "att_connected", "att_callerid", "toll_af_acct", "att_af_acct",
                      "att_caller_state", "practice_id", "af_practice", "client_lead_id",
@@ -63,12 +64,9 @@ def reconcile_calls(calls: DataFrame, leads: DataFrame, practices: DataFrame,
     c = call_side(calls, tz)
     lead_cols = [F.col(x) for x in leads.columns]
     pairs = c.join(leads, _match(c, leads), "inner").select(*c.columns, *lead_cols)
-    call_keys = (c.select(F.col("att_callerid").alias("callerid"), F.col("att_af_acct").alias("af_acct"))
-                  .where(F.col("callerid").isNotNull() & F.col("af_acct").isNotNull()).distinct())
-    lead_keys = (leads.select(F.col("callerid").alias("att_callerid"), F.col("af_acct").alias("att_af_acct"))
-                      .where(F.col("att_callerid").isNotNull() & F.col("att_af_acct").isNotNull()).distinct())
+    lead_keys = _lead_keys(leads).toDF("att_callerid", "att_af_acct")
     calls_only = c.join(lead_keys, ["att_callerid", "att_af_acct"], "left_anti")
-    leads_only = leads.join(call_keys, ["callerid", "af_acct"], "left_anti")
+    leads_only = unmatched_leads(calls, leads)
     paired = pairs.unionByName(calls_only, allowMissingColumns=True) \
                   .unionByName(leads_only, allowMissingColumns=True)
     with_practice = paired.join(practice_attributes(practices), "practice_id", "left")
@@ -84,15 +82,14 @@ def call_master(calls: DataFrame, leads: DataFrame, practices: DataFrame,
     """One row per call key with the distinct details of its leads; all
     unmatched leads fall into one row with NULL call keys.
 
-    Leads are reduced once to one row of arrays per (caller, account); the
-    distinct call keys left-join that reduction (a hot caller's calls can be
-    split across tasks by adaptive skew handling, which a full outer join
-    would not allow). The reductions no call picked up form the NULL-key
-    row.
+    Leads are reduced once to one stored row of arrays per (caller, account);
+    the distinct call keys left-join that table, so adaptive skew handling can
+    split a hot caller's calls across tasks. The details of leads without a
+    call form the NULL-key row; each task sends every distinct value once.
     """
     details = _lead_details(leads, practices)
-    per_caller = details.groupBy("callerid", "af_acct").agg(
-        *[distinct_sorted(src).alias(out) for out, src in MASTER_ARRAYS])
+    per_caller = stored(details.groupBy("callerid", "af_acct").agg(
+        *[distinct_sorted(src).alias(out) for out, src in MASTER_ARRAYS]), "lead-details")
     keys = call_side(calls, tz).select(
         F.col("att_af_acct").alias("af_group"), F.col("call_date").alias("connect_date"),
         "att_connected", F.col("att_callerid").alias("caller_number"),
@@ -103,11 +100,9 @@ def call_master(calls: DataFrame, leads: DataFrame, practices: DataFrame,
         "af_group", "connect_date", time_of_day_text("att_connected").alias("connect_time"),
         "caller_number", "toll_dialed", "att_caller_state",
         *[out for out, _ in MASTER_ARRAYS])
-    hit = (matched.where(F.col("callerid").isNotNull())
-                  .select("callerid", "af_acct").distinct())
-    unmatched = per_caller.join(hit, ["callerid", "af_acct"], "left_anti")
-    orphan = (unmatched.groupBy().agg(*[merge_distinct_sorted(out).alias(out) for out, _ in MASTER_ARRAYS],
-                                      F.count(F.lit(1)).alias("_n"))
+    orphan = (_lead_details(unmatched_leads(calls, leads), practices)
+              .groupBy().agg(*[distinct_sorted(src).alias(out) for out, src in MASTER_ARRAYS],
+                             F.count(F.lit(1)).alias("_n"))
                        .where(F.col("_n") > 0)
                        .select(*[F.lit(None).cast(t).alias(k) for k, t in
                                  (("af_group", "int"), ("connect_date", "date"),
@@ -132,15 +127,18 @@ def call_master_from_pairs(reconciled: DataFrame) -> DataFrame:
 
 
 def _call_keys(calls: DataFrame) -> DataFrame:
-    return (calls.where(F.col("number_orig").isNotNull() & F.col("acct_af").isNotNull())
-                 .select(F.col("number_orig").alias("callerid"), F.col("acct_af").alias("af_acct"))
-                 .distinct())
+    """Distinct (callerid, af_acct) of the calls, stored: adaptive execution
+    splits a hot key only where the other side isn't aggregated just before the join."""
+    return stored(calls.where(F.col("number_orig").isNotNull() & F.col("acct_af").isNotNull())
+                       .select(F.col("number_orig").alias("callerid"), F.col("acct_af").alias("af_acct"))
+                       .distinct(), "call-keys")
 
 
 def _lead_keys(leads: DataFrame) -> DataFrame:
-    return (leads.where(F.col("callerid").isNotNull() & F.col("af_acct").isNotNull())
-                 .select(F.col("callerid").alias("number_orig"), F.col("af_acct").alias("acct_af"))
-                 .distinct())
+    """Distinct (number_orig, acct_af) of the leads, stored for the same reason."""
+    return stored(leads.where(F.col("callerid").isNotNull() & F.col("af_acct").isNotNull())
+                       .select(F.col("callerid").alias("number_orig"), F.col("af_acct").alias("acct_af"))
+                       .distinct(), "lead-keys")
 
 
 def unmatched_leads(calls: DataFrame, leads: DataFrame) -> DataFrame:

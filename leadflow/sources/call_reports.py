@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.text import empty_to_null, file_name
+from leadflow.lake import stored
 
 EMPTY_REPORT_MARKER = "No records found for report"
 BANNER_LINES = 3
@@ -65,11 +66,13 @@ def parse_call_reports(lines: DataFrame) -> DataFrame:
     """Data lines of non-empty reports split into named text fields.
 
     Banner lines are skipped; total and blank-date lines are kept. A missing
-    or empty field is NULL; other text is unchanged.
+    or empty field is NULL; other text is unchanged. The list of empty reports
+    is stored first: it is short, so the raw lines needn't be shuffled by file
+    to leave them out.
     """
     fields = F.split(F.col("line"), "\t", -1)
     data = (lines.where(F.col("line_no") >= BANNER_LINES)
-                 .join(empty_report_paths(lines), "file_path", "left_anti"))
+                 .join(stored(empty_report_paths(lines), "empty-reports"), "file_path", "left_anti"))
     return data.select(
         "file_path", "line_no",
         file_account("file_path").alias("file_acct"),

@@ -2,19 +2,19 @@
 
 Persisted tables under the job folder:
 
-* ``first_lines``: per raw ``(date, time, caller, toll)`` text, the earliest
-  line by ``(file_path, line_no)`` seen so far, partitioned by the raw date;
+* ``copies``: per raw ``(date, time, caller, toll)`` text and report file, the
+  first line seen so far, partitioned by the raw date;
 * ``empty_files`` and ``seen_files``: appended once per batch;
-* ``calls``: typed accepted calls, partitioned by the raw date;
-* ``rejects``: first lines quarantined for a failed cast or a clock-change
-  wall clock;
-* ``hourly``: calls per account and UTC hour window, partitioned like calls
-  (a UTC hour maps to one local date, so a date's windows never mix);
+* ``decided``: per raw text, the line that counts, partitioned by the raw date.
+  Its ``status`` is ``call`` (with the typed columns), ``reject`` (a failed cast
+  or a clock-change wall clock) or ``empty`` (only empty reports hold the call);
 * ``vintage``: newest modification time among the report files seen.
 
-A batch merges its candidate lines into the date partitions they fall in and
-re-derives only those partitions, so a late line updates its call, its
-window and nothing else.
+A batch merges its lines into the dates they fall in and decides only those
+dates anew, together with the dates of earlier lines whose report turns out to
+be empty. Every raw text keeps its row whatever its status, so a date that
+loses its last call is replaced like any other. Calls, rejects and hourly
+counts are read from ``decided``.
 """
 
 from __future__ import annotations
@@ -23,58 +23,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.temporal import CENTRAL, with_clock_change
-from leadflow.functions.text import matches_glob, file_name
+from leadflow.functions.text import empty_to_null, file_name, matches_glob
 from leadflow.lake import read_table
 from leadflow.operators.relational import keep_first
 from leadflow.plans import calls as call_plans
 from leadflow.plans.files import CALLS_GLOB
 from leadflow.plans.lookups import toll_lookup
-from leadflow.sources.call_reports import (BANNER_LINES, FIELD_POSITIONS, LINE_ORDER,
-                                           RAW_CALL_KEY, EMPTY_REPORT_MARKER, file_account,
-                                           is_sentinel)
-from leadflow.functions.text import empty_to_null
+from leadflow.sources.call_reports import (BANNER_LINES, FIELD_POSITIONS, LINE_ORDER, RAW_CALL_KEY,
+                                           empty_report_paths, file_account, is_sentinel)
 from leadflow.streaming.common import (append_batch, job_folder, overwrite_partitions,
                                        read_or_empty, run_to_completion, table_stream,
                                        touched_values)
 
 PART = "report_day"
 PATHS = "file_path string"
+DECIDED = ("number_orig bigint, number_dial bigint, number_term bigint, duration_seconds bigint, dispo_code int, "
+           "state string, connected timestamp, call_date date, acct_af int, file_path string, line_no bigint, "
+           "failures array<struct<field: string, value: string>>, clock_change string, status string, "
+           f"{PART} string")
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
+def _copies(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("line"), "\t", -1)
     parsed = (lines.where(F.col("line_no") >= BANNER_LINES)
                    .select("file_path", "line_no", file_account("file_path").alias("file_acct"),
                            *[empty_to_null(F.get(fields, F.lit(p))).alias(n)
                              for n, p in FIELD_POSITIONS.items()]))
     data = parsed.where(~is_sentinel("connected_date"))
-    first = keep_first(data, RAW_CALL_KEY, LINE_ORDER)
-    return first.withColumn(PART, F.regexp_replace("connected_date", r"[^0-9A-Za-z]", "-"))
+    return _first_of_file(data).withColumn(PART, F.regexp_replace("connected_date", r"[^0-9A-Za-z]", "-"))
 
 
-def _empty_files(lines: DataFrame) -> DataFrame:
-    first_cell = F.substring_index(F.col("line"), "\t", 1)
-    return (lines.where((F.col("line_no") == 0) & first_cell.contains(EMPTY_REPORT_MARKER))
-                 .select("file_path").distinct())
+def _first_of_file(copies: DataFrame) -> DataFrame:
+    return keep_first(copies, (*RAW_CALL_KEY, "file_path"), ("line_no",))
 
 
-def _derive(first: DataFrame, empty: DataFrame, tolls: DataFrame):
-    """Typed calls, rejects and hourly counts of some first-line partitions."""
-    live = first.join(empty, "file_path", "left_anti")
-    checked = (live.withColumn("failures", call_plans.field_failures())
-                   .withColumn("wall_clock", call_plans.wall_clock_of(F.col("connected_date"),
-                                                                    F.col("connected_time"))))
+def _decide(copies: DataFrame, empty: DataFrame, tolls: DataFrame) -> DataFrame:
+    """The line that counts per raw call key: the first of a report that isn't empty."""
+    marked = (copies.join(empty.withColumn("in_empty", F.lit(True)), "file_path", "left")
+                    .withColumn("in_empty", F.coalesce("in_empty", F.lit(False))))
+    first = keep_first(marked, RAW_CALL_KEY, ("in_empty", *LINE_ORDER))
+    checked = (first.withColumn("failures", call_plans.field_failures())
+                    .withColumn("wall_clock", call_plans.wall_clock_of(F.col("connected_date"),
+                                                                     F.col("connected_time"))))
     checked = call_plans.with_reject_reason(
         with_clock_change(checked, "wall_clock", "clock_change", CENTRAL))
-    ok = F.col("reject_reason").isNull()
-    accepted = checked.where(ok)
-    typed = call_plans.typed_columns(accepted).join(tolls, "number_dial", "left")
-    calls = typed.select(*call_plans.CALL_COLUMNS, PART)
-    rejects = checked.where(~ok).select("file_path", "line_no", "failures", "clock_change", PART)
-    hourly = (calls.groupBy("acct_af", F.window("connected", "1 hour").start.alias("window_start"), PART)
-                   .agg(F.count(F.lit(1)).alias("calls"),
-                        F.count(F.when(F.col("number_orig") == 0, 1)).alias("withheld")))
-    return calls, rejects, hourly
+    status = F.when(F.col("in_empty"), "empty").when(F.col("reject_reason").isNotNull(), "reject").otherwise("call")
+    checked = checked.withColumn("status", status)
+    calls = (call_plans.typed_columns(checked.where("status = 'call'")).join(tolls, "number_dial", "left")
+             .select(*call_plans.CALL_COLUMNS, "file_path", "line_no", PART, F.lit("call").alias("status")))
+    others = checked.where("status != 'call'").select("file_path", "line_no", "failures", "clock_change", "status", PART)
+    return calls.unionByName(others, allowMissingColumns=True)
 
 
 def ingest_calls(spark: SparkSession, lines_stream: DataFrame, toll_accounts: DataFrame,
@@ -82,26 +80,25 @@ def ingest_calls(spark: SparkSession, lines_stream: DataFrame, toll_accounts: Da
     """Run the call ingest over everything available; returns ``folder``."""
     tolls = toll_lookup(toll_accounts).select(F.col("toll").alias("number_dial"),
                                                F.col("account").alias("acct_af"))
-    first_path, empty_path = f"{folder}/first_lines", f"{folder}/empty_files"
-    seen_path = f"{folder}/seen_files"
+    copies_path, empty_path, seen_path = (f"{folder}/{x}" for x in ("copies", "empty_files", "seen_files"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        append_batch(_empty_files(batch), empty_path, batch_id)
+        newly_empty = empty_report_paths(batch).distinct()
+        append_batch(newly_empty, empty_path, batch_id)
         append_batch(batch.select("file_path").distinct(), seen_path, batch_id)
-        cands = _candidates(batch).persist()
-        days = touched_values(cands, PART)
+        new = _copies(batch).persist()
+        schema = new.schema
+        earlier = read_or_empty(spark, copies_path, schema)
+        days = touched_values(new, PART)
+        emptied = [] if newly_empty.isEmpty() else touched_values(earlier.join(newly_empty, "file_path", "left_semi"), PART)
         if days:
-            schema = cands.schema
-            existing = read_or_empty(spark, first_path, schema).where(F.col(PART).isin(days))
-            merged = keep_first(existing.unionByName(cands), RAW_CALL_KEY, LINE_ORDER)
-            overwrite_partitions(merged.select(*schema.names), first_path, [PART])
-            first = spark.read.parquet(first_path).where(F.col(PART).isin(days))
+            merged = _first_of_file(earlier.where(F.col(PART).isin(days)).unionByName(new))
+            overwrite_partitions(merged.select(*schema.names), copies_path, [PART])
+        if days or emptied:
+            copies = spark.read.schema(schema).parquet(copies_path).where(F.col(PART).isin(days + emptied))
             empty = read_or_empty(spark, empty_path, PATHS).select("file_path").distinct()
-            calls, rejects, hourly = _derive(first, empty, tolls)
-            overwrite_partitions(calls, f"{folder}/calls", [PART])
-            overwrite_partitions(rejects, f"{folder}/rejects", [PART])
-            overwrite_partitions(hourly, f"{folder}/hourly", [PART])
+            overwrite_partitions(_decide(copies, empty, tolls), f"{folder}/decided", [PART])
         seen = read_or_empty(spark, seen_path, PATHS).select("file_path").distinct()
         vintage = (feed_files.join(seen.withColumnRenamed("file_path", "path"), "path", "left_semi")
                              .where(matches_glob(file_name("path"), CALLS_GLOB))
@@ -109,13 +106,30 @@ def ingest_calls(spark: SparkSession, lines_stream: DataFrame, toll_accounts: Da
                                   F.count(F.lit(1)).alias("files"))
                              .select(F.lit("calls").alias("feed"), "vintage", "files"))
         vintage.write.mode("overwrite").parquet(f"{folder}/vintage")
-        cands.unpersist()
+        new.unpersist()
         batch.unpersist()
 
     run_to_completion(lines_stream, handle, f"{folder}/_checkpoint")
     return folder
 
 
+def ingested_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed calls of an ingest folder."""
+    return read_or_empty(spark, f"{folder}/decided", DECIDED).where("status = 'call'").select(*call_plans.CALL_COLUMNS)
+
+
+def ingested_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of an ingest folder that can't be loaded, with their failing fields and clock change."""
+    return (read_or_empty(spark, f"{folder}/decided", DECIDED).where("status = 'reject'")
+            .select("file_path", "line_no", "failures", "clock_change"))
+
+
+def hourly_counts(calls: DataFrame) -> DataFrame:
+    """Calls, and those of withheld callers, per account and UTC hour."""
+    return (calls.groupBy("acct_af", F.window("connected", "1 hour").start.alias("window_start"))
+                 .agg(F.count(F.lit(1)).alias("calls"), F.count_if(F.col("number_orig") == 0).alias("withheld")))
+
+
 def _run(spark: SparkSession, root: str, job: str, max_files_per_trigger=None) -> str:
     folder = job_folder(spark, job, root)
     stream = table_stream(spark, root, "call_report_lines", max_files_per_trigger)
@@ -125,12 +139,9 @@ def _run(spark: SparkSession, root: str, job: str, max_files_per_trigger=None) -
 
 def stream_call_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The call table after ingesting every report line available."""
-    folder = _run(spark, root, "stream_call_ingest")
-    return spark.read.parquet(f"{folder}/calls").select(*call_plans.CALL_COLUMNS)
+    return ingested_calls(spark, _run(spark, root, "stream_call_ingest"))
 
 
 def stream_hourly_call_counts(spark: SparkSession, root: str) -> DataFrame:
     """Calls per account and UTC hour window after ingesting every line."""
-    folder = _run(spark, root, "stream_hourly_call_counts")
-    return (spark.read.parquet(f"{folder}/hourly")
-                 .select("acct_af", "window_start", "calls", "withheld"))
+    return hourly_counts(ingested_calls(spark, _run(spark, root, "stream_hourly_call_counts")))

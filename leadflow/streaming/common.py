@@ -24,7 +24,7 @@ from leadflow.session import work_root
 
 # Version of the persisted state layout; a new layout starts new folders
 # instead of resuming state written in an older one.
-STATE_LAYOUT = "3"
+STATE_LAYOUT = "4"
 
 
 def job_folder(spark: SparkSession, job: str, source_root: str) -> str:

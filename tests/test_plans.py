@@ -8,6 +8,9 @@ import re
 import pytest
 
 from leadflow import jobs
+from leadflow.lake import Lake
+from leadflow.plans.calls import load_calls
+from leadflow.plans.inbound import load_inbound_window
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                     "MapInPandas", "PythonUDF", "FlatMapGroupsInPandasWithState")
@@ -39,7 +42,8 @@ def test_history_scan_reads_only_needed_columns(spark, small_root):
 
 
 def test_inbound_window_filter_reaches_the_scan(spark, small_root):
-    text = plan_text(jobs.load_inbound_window(spark, small_root))
+    lake = Lake(spark, small_root)
+    text = plan_text(load_inbound_window(lake.inbound_calls, lake.toll_accounts, jobs.INBOUND_AS_OF))
     inbound = [s for s in scans(text) if "inbound_calls" in s]
     assert inbound and all("GreaterThan(connected" in s for s in inbound)
 
@@ -53,7 +57,8 @@ def test_call_lines_banner_filter_reaches_the_scan(spark, small_root):
 def test_dimension_lookups_are_broadcast_at_sample_scale(spark, small_root):
     text = plan_text(jobs.unique_billables(spark, small_root))
     assert "BroadcastHashJoin" in text
-    text = plan_text(jobs.load_calls(spark, small_root))
+    lake = Lake(spark, small_root)
+    text = plan_text(load_calls(lake.call_report_lines, lake.toll_accounts))
     assert "BroadcastHashJoin" in text
 
 

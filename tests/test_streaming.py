@@ -18,7 +18,7 @@ from leadflow.plans import lookups
 from leadflow.plans import messages as message_plans
 from leadflow.plans.call_analytics import hourly_call_volume_local
 from leadflow.plans.files import feed_vintage
-from leadflow.streaming.calls import ingest_calls
+from leadflow.streaming.calls import hourly_counts, ingest_calls, ingested_calls, ingested_rejects
 from leadflow.streaming.common import folder_stream
 from leadflow.streaming.files import track_feed_vintage
 from leadflow.streaming.leads import ingest_forms, ingest_messages, maintain_billables
@@ -60,15 +60,42 @@ def test_call_ingest_matches_batch_load(spark, root):
     files = read_table(spark, root, "feed_files")
     for _ in range(2):
         ingest_calls(spark, stream_of(spark, folder_in, schema), tolls, files, work)
-        got = spark.read.parquet(f"{work}/calls").select(*call_plans.CALL_COLUMNS)
+        got = ingested_calls(spark, work)
         want = call_plans.load_calls(read_table(spark, root, "call_report_lines"), tolls)
         same(got, want)
-    hourly = spark.read.parquet(f"{work}/hourly")
+    hourly = hourly_counts(got)
     by_hour = hourly.groupBy("acct_af").agg(F.sum("calls").alias("calls"))
     want_hour = hourly_call_volume_local(want).groupBy("acct_af").agg(F.sum("calls").alias("calls"))
     same(by_hour, want_hour)
 
 
+# Made-up report lines: an earlier report's copy of a call arrives after a later report's copy.
+CALL, BAD = (f"1\tT\t01/05/2023\t10:00:00\t2025550101\t8005550100\t2025550199\t{d}\tx\t1\tTX" for d in ("0:01:00", "soon"))
+NOTHING = "No records found for report"
+
+
+@pytest.mark.parametrize("batches", [
+    [[("b", 3, CALL)], [("a", 3, BAD)]],
+    [[("b", 3, BAD)], [("a", 3, CALL)]],
+    [[("a", 0, NOTHING), ("a", 3, CALL)], [("b", 3, BAD)]],
+    [[("a", 3, CALL)], [("b", 3, CALL)], [("a", 0, NOTHING)]],
+    [[("a", 3, CALL)], [("a", 0, NOTHING)]],
+])
+def test_late_lines_replace_what_was_decided(spark, root, tmp_path, batches):
+    schema = read_table(spark, root, "call_report_lines").schema
+    tolls, files = read_table(spark, root, "toll_accounts"), read_table(spark, root, "feed_files")
+    lines = None
+    for i, rows in enumerate(batches):
+        part = spark.createDataFrame(rows, "file_path string, line_no int, line string").select(
+            *[F.col(f.name).cast(f.dataType) for f in schema])
+        part.coalesce(1).write.parquet(f"{tmp_path}/in/p{i}")
+        lines = part if lines is None else lines.unionByName(part)
+        ingest_calls(spark, stream_of(spark, f"{tmp_path}/in", schema), tolls, files, f"{tmp_path}/work")
+    same(ingested_calls(spark, f"{tmp_path}/work"), call_plans.load_calls(lines, tolls))
+    rejected = ingested_rejects(spark, f"{tmp_path}/work").select("file_path", "line_no", F.explode("failures").alias("f"))
+    same(rejected.select("file_path", "line_no", "f.field", "f.value"), call_plans.call_cast_rejects(lines))
+
+
 def test_message_ingest_binds_rows_arriving_before_header(spark, root):
     folder_in, schema = split_shuffled(spark, root, "message_sheet_rows")
     work = tempfile.mkdtemp(prefix="messages-")
@@ -142,7 +169,7 @@ def test_call_ingest_survives_crash_and_restart(spark, root):
     for i in (2, 3):
         parts[i].coalesce(1).write.parquet(f"{watched}/p{i}")
     ingest_calls(spark, stream_of(spark, watched, schema), tolls, files, work)
-    got = spark.read.parquet(f"{work}/calls").select(*call_plans.CALL_COLUMNS)
+    got = ingested_calls(spark, work)
     same(got, call_plans.load_calls(read_table(spark, root, "call_report_lines"), tolls))
 
 
