@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.lake import read_table
+from leadflow.lake import read_table, stored
 from leadflow.llm.benchmark_overlap import without_benchmark
 from leadflow.llm.credentials import without_credentials
 from leadflow.llm.language import identify_languages
 from leadflow.llm.near_duplicates import without_copies
 from leadflow.llm.source_mix import mix_sources, word_count
-from leadflow.llm.tables import documents, stored
+from leadflow.llm.tables import documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.lake import read_table
-from leadflow.llm.tables import documents, stored
+from leadflow.lake import read_table, stored
+from leadflow.llm.tables import documents
 from leadflow.llm.words import Batch, Words, batches, mixed, odd_numbers, words_of
 
 SIMILARITY = 0.8

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.tables import pages, stored
+from leadflow.lake import stored
+from leadflow.llm.tables import pages
 from leadflow.llm.url_filter import host_of
 
 #: A template is deduced from so many pages at least; its tokens occur once on this share of them.

@@ -1,13 +1,10 @@
-"""Input tables of the corpus jobs and stored intermediate results."""
+"""Input tables of the corpus jobs."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.lake import read_table
-from leadflow.session import work_root
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -16,14 +13,3 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 def pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "pages")
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared work folder and read it back.
-
-    This cuts the lineage, survives lost executors, and lets Spark know the
-    table's size, so that it broadcasts the table only when it is small.
-    """
-    path = f"{work_root(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from leadflow.lake import read_table
-from leadflow.llm.tables import documents, stored
+from leadflow.lake import read_table, stored
+from leadflow.llm.tables import documents
 from leadflow.llm.words import Batch, batches, mixed, odd_numbers, words_of
 
 #: Labelled documents that the models are fitted on, chosen by hash.

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.tables import pages, stored
+from leadflow.lake import stored
+from leadflow.llm.tables import pages
 
 #: (address prefix, verdict): the host with all its subdomains, and the start of the path.
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))

@@ -35,7 +35,8 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from leadflow.llm.tables import pages, stored
+from leadflow.lake import stored
+from leadflow.llm.tables import pages
 from leadflow.session import work_root
 
 SCHEMA = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
