@@ -13,16 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.lake import Lake
+from leadflow.lake import Lake, stored
 from leadflow.session import CHECKPOINT_KEY, work_root
 from leadflow.sinks import write_document, write_text_lines
 from leadflow.sinks.versions import new_version
 from leadflow.streaming.common import job_folder
 from leadflow.functions.domains import STATE_CODES, outside_domain
-from leadflow.plans import (billing_reports, call_analytics, calls, conversion, files, forms,
-                            history, identity, inbound, leads, ledger, lookups, messages,
+from leadflow.plans import (billing_reports, call_analytics, calls, conversion, files, forecast,
+                            forms, history, identity, inbound, leads, ledger, lookups, messages,
                             reconcile, refresh)
-from leadflow.sources import call_reports, form_pages, json_docs, message_sheets, run_logs
+from leadflow.sources import call_reports, client_workbook, form_pages, json_docs, message_sheets, run_logs
+from leadflow.sources.workbooks import read_workbook_rows
 
 # Run date of the database extract: the day after the last live activity.
 INBOUND_AS_OF = dt.date(2023, 4, 1)
@@ -109,6 +110,14 @@ def load_practices(spark: SparkSession, root: str) -> DataFrame:
     return _written(_practices(lake), "d_practice")
 
 
+def load_client_workbook(spark: SparkSession, path: str) -> DataFrame:
+    """The practice dimension from the client workbook (.xlsx) at ``path``; also
+    writes the toll lookup of its toll sheet."""
+    rows = stored(read_workbook_rows(spark, path), "client-workbook")
+    _written(lookups.toll_lookup(client_workbook.toll_accounts(rows)), "toll_lookup")
+    return _written(lookups.practice_dimension(client_workbook.practice_directory(rows)), "d_practice")
+
+
 def load_history(spark: SparkSession, root: str) -> DataFrame:
     """Typed historical deliveries."""
     return _written(_history(Lake(spark, root)), "prior_billables")
@@ -223,6 +232,39 @@ def client_monthly_invoice(spark: SparkSession, root: str) -> DataFrame:
         leads.client_billables(_unique_billables(lake), _practices(lake)))
 
 
+def ineligible_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and submissions that are no leads, with the fields they lack."""
+    lake = Lake(spark, root)
+    return leads.ineligible_leads(_messages(lake), forms.labelled_form_leads(lake.form_submissions, lake.practice_directory))
+
+
+def ledger_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Unique billables kept out of the ledger, with the fields they lack."""
+    lake = Lake(spark, root)
+    return ledger.ledger_rejects(_unique_billables(lake), _calls(lake), _history(lake))
+
+
+def practice_lead_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Calls, leads and unique billables per practice and month."""
+    lake = Lake(spark, root)
+    return billing_reports.practice_lead_funnel(_calls(lake), _shared(_all_leads(lake)), lake.practice_directory)
+
+
+def suspected_double_billings(spark: SparkSession, root: str) -> DataFrame:
+    """People billed under several numbers to one account and practice."""
+    lake = Lake(spark, root)
+    return billing_reports.suspected_double_billings(_all_leads(lake), identity.caller_identity_clusters(_live_leads(lake)))
+
+
+def client_report_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write each client company's billables as a report of its own; returns
+    where each report lies. A rerun writes a new set of reports."""
+    lake = Lake(spark, root)
+    billables = stored(leads.client_billables(_unique_billables(lake), _practices(lake)), "client-billables")
+    path = new_version(billables, work_root(spark), "client_reports", billing_reports.write_client_reports)
+    return billing_reports.client_report_index(billables, path)
+
+
 # -- call audits and analytics ------------------------------------------------------
 
 def parse_call_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -300,6 +342,11 @@ def hourly_call_volume_local(spark: SparkSession, root: str) -> DataFrame:
     return call_analytics.hourly_call_volume_local(_calls(Lake(spark, root)))
 
 
+def call_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected calls per account and hour of the week after the last call."""
+    return forecast.call_volume_forecast(_shared(call_analytics.hourly_call_volume_local(_calls(Lake(spark, root)))))
+
+
 def repeat_callers(spark: SparkSession, root: str) -> DataFrame:
     """Callers who called one account on two or more days."""
     return call_analytics.repeat_callers(_calls(Lake(spark, root)))

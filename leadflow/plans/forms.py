@@ -22,7 +22,12 @@ def submitted_time(col="date_submitted"):
 
 
 def load_form_leads(forms: DataFrame, directory: DataFrame) -> DataFrame:
-    """One typed row per submission, repeats kept (``f_lead_email_form``).
+    """One typed row per submission, repeats kept (``f_lead_email_form``)."""
+    return labelled_form_leads(forms, directory).select(*FORM_COLUMNS)
+
+
+def labelled_form_leads(forms: DataFrame, directory: DataFrame) -> DataFrame:
+    """Typed submissions with the drop-down label (``practice``) they named.
 
     The drop-down label resolves to a practice through the directory's form
     labels, matched exactly; an unknown label gives a NULL practice.
@@ -32,8 +37,7 @@ def load_form_leads(forms: DataFrame, directory: DataFrame) -> DataFrame:
         submitted_time().alias("submitted"), "af_acct", "lead_name", "lead_phone", "city",
         phone_digits("af_msg_id").alias("af_msg_id"), "send_to_emails", "practice")
     return (typed.join(labels, "practice", "left")
-                 .withColumn("lead_delivery_date", F.to_date("submitted"))
-                 .select(*FORM_COLUMNS))
+                 .withColumn("lead_delivery_date", F.to_date("submitted")))
 
 
 def unmatched_form_labels(forms: DataFrame, directory: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.temporal import CENTRAL, instant_to_wall_clock
@@ -67,6 +67,37 @@ def gather_leads(messages: DataFrame, forms: DataFrame) -> DataFrame:
     return message_leads(messages).unionByName(form_leads(forms)).select(*LEAD_COLUMNS)
 
 
+def ineligible_leads(messages: DataFrame, forms: DataFrame) -> DataFrame:
+    """Messages and labelled form submissions that :func:`gather_leads` leaves
+    out, with the names of the fields that keep each out (``missing``) and what
+    the source says about the practice (``practice_text``)."""
+    def missing(**absent: Column) -> Column:
+        return F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in absent.items()]), lambda x: x.isNotNull())
+
+    practice = F.col("practice_id")
+    from_messages = messages.select(
+        F.lit("AF").alias("delivery_code"), F.col("acct").alias("af_acct"),
+        F.col("call_date").alias("lead_delivery_date"), F.col("connected").alias("processed"), "practice_id",
+        F.col("client").alias("practice_text"), "callerid", "caller_name", F.col("phone").alias("caller_phone"),
+        F.col("dispo").alias("af_dispo"),
+        missing(callerid=F.col("callerid").isNull(), practice_id=practice.isNull() | (practice == 0)).alias("missing"))
+    from_forms = forms.select(
+        F.lit("IH").alias("delivery_code"), "af_acct", "lead_delivery_date", F.col("submitted").alias("processed"),
+        "practice_id", F.col("practice").alias("practice_text"), F.col("af_msg_id").alias("callerid"),
+        F.col("lead_name").alias("caller_name"), F.col("lead_phone").alias("caller_phone"),
+        F.lit(None).cast("string").alias("af_dispo"),
+        missing(af_acct=F.col("af_acct").isNull(), caller_name=F.col("lead_name").isNull(),
+                callerid=F.col("af_msg_id").isNull(), practice_id=practice.isNull()).alias("missing"))
+    return from_messages.unionByName(from_forms).where(F.size("missing") > 0)
+
+
+def first_deliveries(all_leads: DataFrame) -> DataFrame:
+    """One row per account, caller and practice id with its first delivery: the
+    unique billables without the directory's names, which can repeat them."""
+    return all_leads.groupBy("af_acct", "callerid", "practice_id").agg(
+        F.min("lead_delivery_date").alias("first_lead_delivery_date"))
+
+
 def history_leads(history: DataFrame, tz: str = CENTRAL) -> DataFrame:
     """Typed history rows in the spliced lead shape, ``processed`` as wall
     clock."""

@@ -87,6 +87,36 @@ def validate(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejects
 
 
+def ledger_rejects(billables: DataFrame, calls: DataFrame, history: DataFrame,
+                   cutover: dt.date = lead_plans.CUTOVER) -> DataFrame:
+    """Unique billables that lack a field the ledger requires, with the names
+    of all they lack (``missing_fields``).
+
+    The toll is known from a historical delivery of the billable or from any call
+    of its caller to its account. Both sides are reduced to distinct keys first, so
+    a frequent caller adds one row to each join.
+    """
+    delivered = (history.where((F.col("lead_delivery_date") < F.lit(cutover)) & F.col("toll").isNotNull())
+                        .select(F.col("af_acct").alias("h_acct"), F.col("callerid").alias("h_caller"),
+                                F.col("af_prac_id").alias("h_practice"), F.lit(True).alias("delivered")).distinct())
+    called = (calls.where(F.col("number_orig").isNotNull() & F.col("acct_af").isNotNull())
+                   .select(F.col("acct_af").alias("af_acct"), F.col("number_orig").alias("callerid"),
+                           F.lit(True).alias("called")).distinct())
+    same = (F.col("af_acct").eqNullSafe(F.col("h_acct")) & F.col("callerid").eqNullSafe(F.col("h_caller"))
+            & F.col("practice_id").eqNullSafe(F.col("h_practice")))
+    known = billables.join(called, ["af_acct", "callerid"], "left").join(delivered, same, "left")
+    lacks = {"client_callerid": F.col("callerid").isNull(),
+             "toll_dialed": F.col("called").isNull() & F.col("delivered").isNull(),
+             "campaign_id": F.col("af_acct").isNull(),
+             "practice_id": F.col("practice_id").isNull(),
+             "lead_delivery_date": F.col("first_lead_delivery_date").isNull(),
+             "lead_delivery_code": F.col("delivery_codes").isNull()}
+    missing = F.filter(F.array(*[F.when(lacks[name], F.lit(name)) for name in REQUIRED]), lambda x: x.isNotNull())
+    return (known.withColumn("missing_fields", missing).where(F.size("missing_fields") > 0)
+                 .select("af_acct", "callerid", "practice_id", "af_practice", "first_lead_delivery_date",
+                         "caller_names", "caller_phones", "delivery_codes", "missing_fields"))
+
+
 def append_to_ledger(spark: SparkSession, candidates: DataFrame, ledger_path: str,
                      rejects_path: str) -> DataFrame:
     """Append valid candidates whose billing key the ledger does not hold yet; write
