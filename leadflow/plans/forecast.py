@@ -40,7 +40,7 @@ def call_volume_forecast(volume: DataFrame, half_life_weeks: float = HALF_LIFE_W
     by_slot = cells.groupBy("back", "hour").agg(F.sum("seen").alias("slot_seen"))
     overall = accounts.agg(F.sum("mean").alias("overall"))
     common = (overall.select("overall", grid[0]).select("*", grid[1])
-              .join(by_hour, "hour", "left").join(by_slot, ["back", "hour"], "left").na.fill(0.0)
+              .join(by_hour, "hour", "left").join(by_slot, ["back", "hour"], "left").na.fill(0.0, ["hour_mean", "slot_seen"])
               .select("back", "hour", ((F.col("slot_seen") + prior_weeks * F.col("hour_mean"))
                                        / (weeks_of + prior_weeks) / F.col("overall")).alias("shape")))
 

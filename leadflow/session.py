@@ -55,4 +55,5 @@ def work_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="leadflow-work-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    # Spark adds a folder of its own; without a setting, later calls find that one.
+    return (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")

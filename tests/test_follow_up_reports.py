@@ -116,7 +116,7 @@ def test_forecast_beats_the_account_mean(spark, medium_root):
     last = volume.agg(F.max("call_date")).first()[0]
     start = last - dt.timedelta(days=6)
     known = volume.where(F.col("call_date") < F.lit(start))
-    first, end, = known.agg(F.min("call_date"), F.max("call_date")).first()
+    first, end = known.agg(F.min("call_date"), F.max("call_date")).first()
     hours = 24 * ((end - first).days + 1)
     mean = {r[0]: r[1] / hours for r in known.groupBy("acct_af").agg(F.sum("calls")).collect()}
     actual = {(r.acct_af, r.call_date, r.hour): r.calls for r in volume.where(F.col("call_date") >= F.lit(start)).collect()}
@@ -125,5 +125,15 @@ def test_forecast_beats_the_account_mean(spark, medium_root):
     assert {r.call_date for r in rows} == {end + dt.timedelta(days=i) for i in range(1, 8)}
     ours = sum((actual.get(tuple(r[:3]), 0) - r.expected_calls) ** 2 for r in rows)
     flat = sum((actual.get(tuple(r[:3]), 0) - mean[r.acct_af]) ** 2 for r in rows)
-    print("squared errors", ours, flat)
     assert all(r.expected_calls >= 0 for r in rows) and ours < flat
+
+
+def test_forecast_of_calls_without_account_is_empty(spark):
+    volume = spark.sql("SELECT CAST(NULL AS int) AS acct_af, DATE '2023-03-01' AS call_date, 9 AS hour, 4L AS calls")
+    assert forecast.call_volume_forecast(volume).collect() == []
+
+
+def test_forecast_from_one_call(spark):
+    volume = spark.sql("SELECT 7 AS acct_af, DATE '2023-03-01' AS call_date, 9 AS hour, 1L AS calls")
+    rows = forecast.call_volume_forecast(volume).collect()
+    assert len(rows) == 7 * 24 and max(rows, key=lambda r: r.expected_calls).hour == 9
