@@ -20,8 +20,8 @@ from leadflow.llm.tables import documents
 from leadflow.llm.words import batches, character_table
 
 BINS = 1 << 16
-#: Labelled texts used to fit the trigram models, and characters of each.
-FIT_TEXTS, FIT_CHARS = 2000, 4000
+#: Labelled texts of each language used to fit its trigram model, about, and characters of each.
+FIT_TEXTS, FIT_CHARS = 1000, 4000
 #: Rows that a host's or suffix's wider group counts as.
 PRIOR_ROWS = 20.0
 
@@ -45,15 +45,38 @@ def _trigrams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16)
 
 
-def fit_trigrams(texts: list[str], labels: list[str], languages: list[str]) -> np.ndarray:
-    """Log-likelihood ratio of each trigram bin for each language against even use of all bins."""
+def _counted(languages: list[str]):
+    """Count the trigram bins of labelled texts by the language's number."""
+    numbers = {x: k for k, x in enumerate(languages)}
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            labels = np.array([numbers[x] for x in part.column("l").to_pylist()], np.int64)
+            for batch in batches(part.column("t").to_pylist()):
+                at, bins = _trigrams(batch.codes)
+                owner = np.searchsorted(batch.starts, at, "right") - 1
+                cells, n = np.unique(labels[batch.first:batch.last][owner] * BINS + bins, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(n, pa.int64())], ["cell", "n"])
+    return count
+
+
+def fit_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All languages among the labels, and the log-likelihood ratio of each
+    trigram bin for each of them against even use of all bins.
+
+    ``labelled`` has texts t with labels l. Languages come from all rows; each
+    one's model is fitted on a sample of its own, chosen by hash, or on all its
+    texts if it has few.
+    """
+    labelled = labelled.withColumn("h", F.xxhash64("t", "l"))
+    sizes = stored(labelled.groupBy("l").agg(F.approx_count_distinct("h", 0.02).alias("texts")), "language-labels")
+    languages = sorted(r.l for r in sizes.select("l").collect())
+    share = F.pmod("h", F.lit(1 << 30)) / float(1 << 30)
+    sample = labelled.join(sizes, "l").where(share * F.col("texts") < FIT_TEXTS).dropDuplicates(["h"]).select("t", "l")
+    found = sample.mapInArrow(_counted(languages), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((len(languages), BINS), 0.05)
-    for batch in batches(texts):
-        at, bins = _trigrams(batch.codes)
-        owner = np.searchsorted(batch.starts, at, "right") - 1
-        number = np.array([languages.index(x) for x in labels[batch.first:batch.last]])
-        np.add.at(counts, (number[owner], bins), 1)
-    return np.log(counts / counts.sum(axis=1, keepdims=True) * BINS).astype(np.float32)
+    counts.reshape(-1)[found.column("cell").to_numpy()] += found.column("n").to_numpy()
+    return languages, np.log(counts / counts.sum(axis=1, keepdims=True) * BINS).astype(np.float32)
 
 
 def _text_evidence(texts: list[str | None], model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,20 +156,15 @@ def _fused(model: np.ndarray, languages: list[str]):
 def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lang", address: str = "source") -> DataFrame:
     """Add language and confidence (the posterior probability) to every row.
 
-    Models are fitted on 2,000 rows whose declared language is given, chosen by
-    hash; everything else uses all rows. ``language`` is null for texts without
+    Every language that some row declares is known, however rare. Models are
+    fitted on a sample of each; everything else uses all rows. ``language`` is null for texts without
     a letter (null and empty ones too) and for those that look like none of the
     declared languages. Null declarations and addresses form groups of their
     own. Earlier columns named language and confidence are replaced.
     """
     docs = docs.drop("language", "confidence")
-    labelled = docs.select(F.substring(text, 1, FIT_CHARS).alias("t"), F.lower(declared).alias("l")).where("t RLIKE '\\\\p{L}' AND l != ''") \
-                   .withColumn("h", F.xxhash64("t", "l"))
-    # Hashes alone are ranked, so that tasks don't each send a full sample of texts.
-    last = labelled.select("h").distinct().orderBy("h").limit(FIT_TEXTS).agg(F.max("h")).first()[0]
-    fit = labelled.where(F.col("h") <= F.lit(last)).dropDuplicates(["h"]).collect()
-    languages = sorted({r.l for r in fit})
-    model = fit_trigrams([r.t for r in fit], [r.l for r in fit], languages)
+    languages, model = fit_trigrams(docs.select(F.substring(text, 1, FIT_CHARS).alias("t"), F.lower(declared).alias("l"))
+                                        .where("t RLIKE '\\\\p{L}' AND l != ''"))
     guesses = docs.select(F.col(text).alias("text"), F.col(declared).cast("string").alias("declared"), F.col(address).cast("string").alias("address")) \
                   .mapInArrow(_guesses(model), "declared string, address string, guess long")
     priors = surroundings(guesses, len(languages) + 1)
