@@ -18,9 +18,8 @@ from leadflow.llm.tables import pages
 
 #: (address prefix, verdict): the host with all its subdomains, and the start of the path.
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
-#: Segments told apart from the left; what follows them doesn't matter.
-DEPTH = 3
-#: A segment is fixed if it makes up this share of its siblings' addresses, and so many.
+#: A segment is common on a host if it makes up this share of the addresses beside it there. It
+#: can stay fixed if the hosts where it is common have so many addresses with it.
 FIXED_SHARE, FIXED_ADDRESSES = 0.01, 5
 #: Labelled addresses that the wider group counts as.
 PRIOR = 5.0
@@ -53,42 +52,39 @@ def _totals(*names: str) -> list[Column]:
     return [F.sum(n).alias(n) for n in names]
 
 
-def path_templates(urls: DataFrame) -> DataFrame:
-    """Add template to rows with host, path and bad (1, 0, or null if not labelled).
+def path_templates(paths: DataFrame) -> DataFrame:
+    """Add template to (host, path, n, labelled, bad), one row per path with its numbers of addresses.
 
-    Level by level, a segment stays only if it is common and its share of bad
-    labels, smoothed by the same branch on all hosts, differs from that of its
-    siblings; the others become ``*``. Only the segments that stay are joined
-    back to the rows.
+    Level by level, until no path has a further segment, a segment stays only
+    if it is common on its host and its share of bad labels, smoothed by the
+    same branch on other hosts, differs from that of its siblings; the others
+    become ``*``.
     """
-    parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    placed = urls.withColumns({"_parts": parts, "template": F.lit("")})
-    for level in range(DEPTH):
-        segment = F.get("_parts", F.lit(level))
-        rows = placed.where(segment.isNotNull())
-        counts = stored(rows.groupBy("host", "template", segment.alias("segment"))
-                        .agg(F.count(F.lit(1)).alias("n"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")), "urls-segments")
-        everywhere = stored(counts.groupBy("template", "segment").agg(*_totals("n", "labelled", "bad"))
-                            .join(counts.groupBy("template").agg(F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"),
-                                                                 F.sum("bad").alias("all_bad")), "template")
-                            .where((F.col("n") >= FIXED_ADDRESSES) & (F.col("n") >= FIXED_SHARE * F.col("all_n")))
+    left = paths.withColumns({"_parts": F.filter(F.split("path", "/"), lambda s: s != ""), "template": F.lit("")})
+    done, left = left.where(F.size("_parts") == 0), left.where(F.size("_parts") > 0)
+    level = 0
+    while left.head(1):
+        left = left.withColumn("segment", F.get("_parts", F.lit(level)))
+        counts = stored(left.groupBy("host", "template", "segment").agg(*_totals("n", "labelled", "bad")), "urls-segments")
+        siblings = stored(counts.groupBy("host", "template").agg(F.sum("n").alias("host_n"), F.sum("labelled").alias("host_labelled"),
+                                                                 F.sum("bad").alias("host_bad")), "urls-siblings")
+        common = stored(counts.join(siblings, ["host", "template"]).where(F.col("n") >= FIXED_SHARE * F.col("host_n")), "urls-common")
+        everywhere = stored(common.groupBy("template", "segment").agg(*_totals("n", "labelled", "bad")).where(F.col("n") >= FIXED_ADDRESSES)
+                            .join(siblings.groupBy("template").agg(F.sum("host_labelled").alias("all_labelled"), F.sum("host_bad").alias("all_bad")), "template")
                             .withColumn("rate", (F.col("bad") + PRIOR * (F.col("all_bad") + 1) / (F.col("all_labelled") + 2)) / (F.col("labelled") + PRIOR))
                             .select("template", "segment", "rate", "all_labelled", "all_bad", F.col("labelled").alias("known")), "urls-branches")
-        siblings = counts.groupBy("host", "template").agg(F.sum("labelled").alias("host_labelled"), F.sum("bad").alias("host_bad"))
         own = (F.col("bad") + PRIOR * F.col("rate")) / (F.col("labelled") + PRIOR)
         pooled = (F.col("host_bad") - F.col("bad") + PRIOR * (F.col("all_bad") + 1) / (F.col("all_labelled") + 2)) \
             / (F.col("host_labelled") - F.col("labelled") + PRIOR)
         error = F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(0.01)) / (F.col("labelled") + F.least("known", F.lit(PRIOR)) + 1))
-        fixed = stored(counts.join(everywhere, ["template", "segment"]).join(siblings, ["host", "template"])
-                       .where(F.abs(own - pooled) > DIFFERENCE * error)
-                       .select("host", "template", F.col("segment").alias("_fixed")), "urls-fixed")
-        placed = (placed.withColumn("_segment", segment).alias("u")
-                        .join(fixed.alias("f"), F.expr("u.host = f.host AND u.template = f.template AND u._segment = f._fixed"), "left")
-                        .select("u.*", "f._fixed")
-                        .withColumn("template", F.when(F.col("_segment").isNull(), F.col("template"))
-                                                 .otherwise(F.concat("template", F.lit("/"), F.coalesce("_fixed", F.lit("*")))))
-                        .drop("_segment", "_fixed"))
-    return placed.drop("_parts")
+        fixed = stored(common.join(everywhere, ["template", "segment"]).where(F.abs(own - pooled) > DIFFERENCE * error)
+                       .select("host", "template", "segment", F.col("segment").alias("_fixed")), "urls-fixed")
+        placed = stored(left.join(fixed, ["host", "template", "segment"], "left")
+                        .withColumn("template", F.concat("template", F.lit("/"), F.coalesce("_fixed", F.lit("*"))))
+                        .drop("segment", "_fixed"), "urls-placed")
+        level += 1
+        done, left = done.unionByName(placed.where(F.size("_parts") <= level)), placed.where(F.size("_parts") > level)
+    return done.drop("_parts")
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -104,14 +100,17 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Dat
     parsed = urls.drop(*new).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}) \
                  .withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)) \
                  .withColumn("bad", (F.col("_rule.verdict") == "block").cast("int"))
-    placed = path_templates(parsed)
-    counts = stored(placed.groupBy("host", "template").agg(F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")), "urls-templates")
+    paths = stored(parsed.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.count("bad").alias("labelled"),
+                                                      F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")), "urls-paths")
+    placed = path_templates(paths)
+    counts = stored(placed.groupBy("host", "template").agg(*_totals("labelled", "bad")), "urls-templates")
     labelled, bad = counts.agg(F.sum("labelled"), F.sum("bad")).first()
     overall = ((bad or 0) + 1) / ((labelled or 0) + 2)
     wider = counts.groupBy("template").agg(((F.sum("bad") + PRIOR * overall) / (F.sum("labelled") + PRIOR)).alias("_wider"))
     purity = stored(counts.join(wider, "template").select("host", "template", ((F.col("bad") + PRIOR * F.col("_wider"))
                                                                               / (F.col("labelled") + PRIOR)).alias("badness")), "urls-badness")
-    return (placed.join(purity, ["host", "template"])
+    judged = stored(placed.select("host", "path", "template").join(purity, ["host", "template"]), "urls-judged")
+    return (parsed.join(judged, ["host", "path"])
                   .withColumn("rule", F.col("_rule.rule"))
                   .withColumn("verdict", F.coalesce("_rule.verdict", F.when(F.col("badness") > 0.5, "block").otherwise("allow")))
                   .select(*urls.drop(*new).columns, *new))
