@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ SPACE = "▁"  # stands for a space inside pieces
 NOTHING = np.uint32(2**32 - 1)  # stands for a character that a rule removes, until all rules are applied
 #: Characters encoded at once; a longer text makes a batch of its own.
 BATCH_CHARS = 1_000_000
+#: A task remembers the pieces of words until they have so many characters.
+KEPT_CHARS = 3_000_000
 
 
 class CharacterMap(NamedTuple):
@@ -127,15 +130,27 @@ class Encoder:
         spec.name, spec.add_dummy_prefix, spec.remove_extra_whitespaces = "identity", False, False
         self.library = SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.sizes = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in proto.pieces])
+        # Where no piece has a space inside, words are cut into pieces on their own.
+        inside = any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
+        self.end = np.int32(self.library.eos_id())
+        self.pieces: dict[str, list[int]] = {}
+        self.kept = 0  # characters of their keys
+        self.words = re.compile("(?s:.+)" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each text its pieces' ids, first bytes and last bytes (exclusive), the end piece last."""
         ready = [normalized(t, *self.settings) for t in texts]
-        for n, ids in zip(ready, self.library.encode([n.text for n in ready], num_threads=1), strict=True):
-            found = np.array(ids, np.int32)
+        words = [self.words(n.text) for n in ready]
+        if self.kept > KEPT_CHARS:
+            self.pieces, self.kept = {}, 0
+        new = list(set(chain.from_iterable(words)).difference(self.pieces))
+        self.pieces |= zip(new, self.library.encode(new, num_threads=1), strict=True)
+        self.kept += sum(map(len, new))
+        for n, own in zip(ready, words, strict=True):
+            found = np.array(list(chain.from_iterable(map(self.pieces.__getitem__, own))), np.int32)
             places = np.concatenate([[0], np.cumsum(self.sizes[found])])
             end = n.source[-1:]
-            yield (np.append(found, np.int32(self.library.eos_id())), np.concatenate([n.source[places[:-1]], end]),
+            yield (np.append(found, self.end), np.concatenate([n.source[places[:-1]], end]),
                    np.concatenate([n.source[places[1:]], end]))
 
 
