@@ -61,16 +61,40 @@ def reconcile_calls(calls: DataFrame, leads: DataFrame, practices: DataFrame,
     full outer join: adaptive execution can split a hot (caller, account)
     key across tasks in inner and anti joins, never in a full outer join.
     """
+    return _with_practices(_paired(calls, leads, tz), practices)
+
+
+def _with_practices(paired: DataFrame, practices: DataFrame) -> DataFrame:
+    return paired.join(practice_attributes(practices), "practice_id", "left").select(*RECONCILE_COLUMNS)
+
+
+def _paired(calls: DataFrame, leads: DataFrame, tz: str) -> DataFrame:
     c = call_side(calls, tz)
     lead_cols = [F.col(x) for x in leads.columns]
     pairs = c.join(leads, _match(c, leads), "inner").select(*c.columns, *lead_cols)
     lead_keys = _lead_keys(leads).toDF("att_callerid", "att_af_acct")
     calls_only = c.join(lead_keys, ["att_callerid", "att_af_acct"], "left_anti")
     leads_only = unmatched_leads(calls, leads)
-    paired = pairs.unionByName(calls_only, allowMissingColumns=True) \
-                  .unionByName(leads_only, allowMissingColumns=True)
-    with_practice = paired.join(practice_attributes(practices), "practice_id", "left")
-    return with_practice.select(*RECONCILE_COLUMNS)
+    return pairs.unionByName(calls_only, allowMissingColumns=True).unionByName(leads_only, allowMissingColumns=True)
+
+
+def paired_in_buckets(calls: DataFrame, leads: DataFrame, tz: str = CENTRAL) -> DataFrame:
+    """Full outer pairing of calls and leads that both lie in buckets of caller
+    and account: each task reads one bucket of either side and nothing is shuffled."""
+    c = call_side(calls, tz)
+    return c.join(leads, _match(c, leads), "full_outer")
+
+
+def reconcile_bucketed_calls(calls: DataFrame, leads: DataFrame, practices: DataFrame, tz: str = CENTRAL) -> DataFrame:
+    """``reconcile_calls`` of tables in buckets of caller and account.
+
+    A bucket can't be split among tasks. Withheld callers, who all share the
+    number 0, are therefore paired apart, by joins that can be.
+    """
+    withheld = F.col("number_orig").eqNullSafe(F.lit(0)), F.col("callerid").eqNullSafe(F.lit(0))
+    paired = paired_in_buckets(calls.where(~withheld[0]), leads.where(~withheld[1]), tz) \
+        .unionByName(_paired(calls.where(withheld[0]), leads.where(withheld[1]), tz))
+    return _with_practices(paired, practices)
 
 
 def _lead_details(leads: DataFrame, practices: DataFrame) -> DataFrame:

@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from leadflow.lake import Lake
 from leadflow.plans import calls, files, forms, history, leads, lookups, messages, reconcile
 from leadflow.sinks import replace_table
+from leadflow.sinks.buckets import write_buckets
 
 PUBLICATION_LOG = "_published"
+#: Stored in buckets of these columns (caller and account), which the reports join.
+BUCKETED = {"att_data": ["number_orig", "acct_af"], "gather_billables": ["callerid", "af_acct"]}
 REPORTS = ("gather_billables", "join_billables", "medical_master", "gather_billables_all",
            "unique_billables")
 
@@ -32,6 +35,11 @@ def _run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def _bucket_table(run: str, name: str) -> str:
+    """Catalog name of a run's bucketed table."""
+    return f"{name}_{run.rpartition('/')[2]}".replace("-", "_").lower()
+
+
 def refresh(spark: SparkSession, root: str, warehouse: str, as_of: Column | None = None,
             run_id: str | None = None) -> str:
     """Run one full refresh of ``root`` into ``warehouse``; returns the run
@@ -41,6 +49,8 @@ def refresh(spark: SparkSession, root: str, warehouse: str, as_of: Column | None
     at = as_of if as_of is not None else F.current_timestamp()
 
     def write(name: str, df: DataFrame) -> DataFrame:
+        if name in BUCKETED:
+            return write_buckets(df, f"{run}/{name}", _bucket_table(run, name), BUCKETED[name], F.col(BUCKETED[name][0]).eqNullSafe(F.lit(0)))
         replace_table(df, f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
@@ -55,7 +65,7 @@ def refresh(spark: SparkSession, root: str, warehouse: str, as_of: Column | None
     write("feed_vintage", files.feed_vintage(lake.feed_files))
 
     live = write("gather_billables", leads.gather_leads(msgs, frms))
-    write("join_billables", reconcile.reconcile_calls(att, live, practices))
+    write("join_billables", reconcile.reconcile_bucketed_calls(att, live, practices))
     write("medical_master", reconcile.call_master(att, live, practices))
     spliced = write("gather_billables_all", leads.gather_all_leads(prior, live))
     write("unique_billables", leads.unique_billables(spliced, practices))
@@ -80,9 +90,16 @@ def published_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame
     return spark.read.parquet(f"{published_run(spark, warehouse)}/{name}")
 
 
-def publish_views(spark: SparkSession, warehouse: str) -> None:
-    """Register the published reports and feed tables as temporary views."""
+def publish_views(spark: SparkSession, warehouse: str, schema: str | None = None) -> None:
+    """Create the published reports and feed tables as lasting views of the
+    catalog, in ``schema`` or the current one.
+
+    Every session that shares the catalog can query them. Calls and leads keep
+    their buckets where the catalog has the run's tables.
+    """
     run = published_run(spark, warehouse)
     for name in REPORTS + ("att_data", "af_message_data", "f_lead_email_form", "prior_billables",
-                           "d_practice", "feed_vintage", "feed_freshness"):
-        spark.read.parquet(f"{run}/{name}").createOrReplaceTempView(name)
+                           "d_practice", "toll_lookup", "feed_vintage", "feed_freshness"):
+        table = _bucket_table(run, name)
+        source = table if name in BUCKETED and spark.catalog.tableExists(table) else f"parquet.`{run}/{name}`"
+        spark.sql(f"CREATE OR REPLACE VIEW {schema + '.' if schema else ''}{name} AS SELECT * FROM {source}")

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow import jobs
-from leadflow.plans import refresh
+from leadflow.plans import reconcile, refresh
 from leadflow.plans.ledger import LEDGER_SCHEMA, validate
+from leadflow.sinks.buckets import write_buckets
 from tests.compare import spark_rows
 
 
@@ -17,9 +18,15 @@ def rows(df):
     return spark_rows(df, df.columns)
 
 
-def test_refresh_returns_unique_billables_and_is_repeatable(spark, small_root):
-    warehouse = tempfile.mkdtemp(prefix="warehouse-")
-    first = refresh.refresh(spark, small_root, warehouse)
+@pytest.fixture(scope="module")
+def warehouse(spark, small_root):
+    folder = tempfile.mkdtemp(prefix="warehouse-")
+    refresh.refresh(spark, small_root, folder)
+    return folder
+
+
+def test_refresh_returns_unique_billables_and_is_repeatable(spark, small_root, warehouse):
+    first = refresh.published_run(spark, warehouse)
     second = refresh.refresh(spark, small_root, warehouse)
     assert refresh.published_run(spark, warehouse) == second
     for name in ("att_data", "af_message_data", "f_lead_email_form", "unique_billables",
@@ -32,9 +39,38 @@ def test_refresh_returns_unique_billables_and_is_repeatable(spark, small_root):
     assert rows(got) == rows(want.select(*got.columns))
 
 
-def test_failed_refresh_publishes_nothing(spark, small_root, tmp_path):
-    warehouse = tempfile.mkdtemp(prefix="warehouse-")
-    good = refresh.refresh(spark, small_root, warehouse)
+def test_calls_and_leads_are_joined_bucket_by_bucket(spark, small_root, warehouse):
+    run = refresh.published_run(spark, warehouse)
+    calls, leads = (spark.table(refresh._bucket_table(run, n)) for n in ("att_data", "gather_billables"))
+    plan = reconcile.paired_in_buckets(calls, leads)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert rows(spark.read.parquet(f"{run}/join_billables")) == rows(jobs.reconcile_calls(spark, small_root))
+
+
+def test_withheld_callers_are_paired_too(spark, tmp_path):
+    # Made-up calls and leads for the test, withheld and missing numbers among them.
+    calls = spark.createDataFrame([(n, 1, a) for n in (0, 0, 5, 6, None) for a in (7, None)], "number_orig long, number_dial long, acct_af int").selectExpr(
+        "*", "date'2023-01-01' AS call_date", "timestamp'2023-01-01' AS connected", "'TX' AS state")
+    leads = spark.createDataFrame([(n, a, 1) for n in (0, 0, 5, 8, None) for a in (7, None)], "callerid long, af_acct int, practice_id int").selectExpr(
+        "*", *(f"CAST(null AS {t}) AS {c}" for c, t in (("lead_delivery_date", "date"), ("caller_phone", "string"), ("caller_name", "string"),
+                                                       ("delivery_code", "string"), ("processed", "timestamp_ntz"), ("af_dispo", "string"), ("af_logs", "string"))))
+    practices = spark.createDataFrame([(1, "A", 2, "C")], "practice_id int, af_practice string, lead_ref_id long, lead_company string")
+    stored = [write_buckets(df, f"{tmp_path}/{name}", f"{name}_{tmp_path.name}".replace("-", "_"), keys, F.col(keys[0]).eqNullSafe(F.lit(0)), 4)
+              for name, df, keys in (("calls", calls, ["number_orig", "acct_af"]), ("leads", leads, ["callerid", "af_acct"]))]
+    got = reconcile.reconcile_bucketed_calls(*stored, practices)
+    assert rows(got) == rows(reconcile.reconcile_calls(calls, leads, practices)) and got.count() == 4 + 1 + (10 - 3) + (10 - 3)
+
+
+def test_other_sessions_can_query_the_published_views(spark, warehouse):
+    refresh.publish_views(spark, warehouse)
+    other = spark.newSession()
+    for name in refresh.REPORTS:
+        want = refresh.published_table(spark, warehouse, name)
+        assert other.table(name).columns == want.columns and other.table(name).count() == want.count()
+
+
+def test_failed_refresh_publishes_nothing(spark, warehouse, tmp_path):
+    good = refresh.published_run(spark, warehouse)
     with pytest.raises(Exception):
         refresh.refresh(spark, str(tmp_path / "no-such-root"), warehouse)
     assert refresh.published_run(spark, warehouse) == good
