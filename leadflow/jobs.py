@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leadflow.lake import Lake, stored
 from leadflow.session import CHECKPOINT_KEY, work_root
 from leadflow.sinks import write_document, write_text_lines
+from leadflow.sinks.loads import counted, write_load
 from leadflow.sinks.versions import new_version
 from leadflow.streaming.common import job_folder
 from leadflow.functions.domains import STATE_CODES, outside_domain
@@ -44,13 +45,10 @@ def _shared(df: DataFrame) -> DataFrame:
     return df
 
 
-def _written(df: DataFrame, name: str, lake: Lake | None = None, feed: str | None = None) -> DataFrame:
-    """Write ``df`` as the current table ``name`` in the work folder, with its
-    feed's vintage if given, and read it back."""
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the current table ``name`` in the work folder and read it back."""
     spark = df.sparkSession
     path = new_version(df, work_root(spark), name)
-    if lake and feed:
-        new_version(files.feed_vintage(lake.feed_files).where(F.col("feed") == feed), work_root(spark), f"{name}_vintage")
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -86,16 +84,43 @@ def _unique_billables(lake: Lake) -> DataFrame:
     return leads.unique_billables(_all_leads(lake), _practices(lake))
 
 
+def _record_vintage(lake: Lake, name: str, feed: str) -> None:
+    new_version(files.feed_vintage(lake.feed_files).where(F.col("feed") == feed), work_root(lake.spark), f"{name}_vintage")
+
+
 def load_calls(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, deduplicated calls with the toll map's account."""
+    """Typed, deduplicated calls with the toll map's account.
+
+    Also replaces the quarantine table ``att_data_rejects`` (the first line of
+    each call that could not be loaded, with the reason) and ``att_data_report``
+    (calls accepted and rejected, by reason).
+    """
     lake = Lake(spark, root)
-    return _written(_calls(lake), "att_data", lake, "calls")
+    reason = F.col("reject_reason")
+    judged, report = counted(calls.judged_calls(lake.call_report_lines, lake.toll_accounts), "judged-calls",
+                             {"accepted": reason.isNull(), "rejected": reason.isNotNull(), **{f"rejected: {r}": reason == r for r in calls.REJECT_REASONS}})
+    accepted = judged.where(reason.isNull()).select(*calls.CALL_COLUMNS)
+    path = write_load(accepted, work_root(spark), "att_data", judged.where(reason.isNotNull()).select("file_path", "line_no", "reject_reason", "raw.*"), report)
+    _record_vintage(lake, "att_data", "calls")
+    return spark.read.schema(accepted.schema).parquet(path)
 
 
 def load_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Typed answering-service messages bound by header name."""
+    """Typed answering-service messages bound by header name.
+
+    Also replaces ``af_message_data_rejects`` (cells that could not be typed),
+    ``af_message_data_states`` (states outside the known codes, with the number
+    of messages; those messages stay) and ``af_message_data_report`` (counts).
+    """
     lake = Lake(spark, root)
-    return _written(_messages(lake), "af_message_data", lake, "messages")
+    strange = outside_domain("statecheck", STATE_CODES)
+    judged, report = counted(messages.judged_messages(lake.message_sheet_rows), "judged-messages",
+                             {"with rejected cells": F.size("failures") > 0, "with unknown states": strange})
+    new_version(judged.where(strange).groupBy("statecheck").agg(F.count(F.lit(1)).alias("messages")), work_root(spark), "af_message_data_states")
+    accepted = judged.select(*messages.MESSAGE_COLUMNS)
+    path = write_load(accepted, work_root(spark), "af_message_data", messages.listed_failures(judged), report)
+    _record_vintage(lake, "af_message_data", "messages")
+    return spark.read.schema(accepted.schema).parquet(path)
 
 
 def load_form_leads(spark: SparkSession, root: str) -> DataFrame:
@@ -258,7 +283,8 @@ def suspected_double_billings(spark: SparkSession, root: str) -> DataFrame:
 
 def client_report_files(spark: SparkSession, root: str) -> DataFrame:
     """Write each client company's billables as a report of its own; returns
-    where each report lies. A rerun writes a new set of reports."""
+    where each report lies. A rerun writes a new set; the set it replaces goes when
+    the application that wrote it ends."""
     lake = Lake(spark, root)
     billables = stored(leads.client_billables(_unique_billables(lake), _practices(lake)), "client-billables")
     path = new_version(billables, work_root(spark), "client_reports", billing_reports.write_client_reports)

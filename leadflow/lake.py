@@ -34,15 +34,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def remove_at_end(spark: SparkSession, made: str) -> None:
+    """Have a folder that this application made itself removed when it ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(made)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared work folder and read it back.
 
     Spark then knows the table's size, so it broadcasts the table only when
     it is small; otherwise it shuffles it like any scan and can split a hot key.
+    The folder is removed when the application ends.
     """
-    path = f"{work_root(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    remove_at_end(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class Lake:

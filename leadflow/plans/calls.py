@@ -30,6 +30,9 @@ from leadflow.sources.call_reports import (BANNER_LINES, EMPTY_REPORT_MARKER, FI
 CALL_COLUMNS = ("number_orig", "number_dial", "number_term", "duration_seconds", "dispo_code",
                 "state", "connected", "call_date", "acct_af")
 
+#: Why a call line is rejected: its wall clock, or the first field that can't be typed.
+REJECT_REASONS = ("nonexistent", "ambiguous", "connected_date", "connected_time", "number_orig", "number_dial", "number_term", "duration", "dispo_code")
+
 DATE_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})$"
 TIME_PATTERN = r"^([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
 
@@ -116,7 +119,7 @@ def typed_columns(accepted: DataFrame) -> DataFrame:
         wall_clock_to_instant(F.col("wall_clock"), CENTRAL).alias("connected"),
         F.to_date("wall_clock").alias("call_date"),
         "wall_clock", "file_path", "line_no", "file_acct",
-        *[c for c in accepted.columns if c == "report_day"])
+        *[c for c in accepted.columns if c in ("report_day", "reject_reason", "raw")])
 
 
 def typed_calls(lines: DataFrame, toll_accounts: DataFrame, strict: bool = False) -> DataFrame:
@@ -137,6 +140,18 @@ def load_calls(lines: DataFrame, toll_accounts: DataFrame, strict: bool = False)
     return typed_calls(lines, toll_accounts, strict).select(*CALL_COLUMNS)
 
 
+def judged_calls(lines: DataFrame, toll_accounts: DataFrame) -> DataFrame:
+    """The first line of every call, accepted or not: the columns of
+    ``load_calls``, the line's place, and for a rejected one ``reject_reason``
+    and its fields as text (``raw``) in place of typed values."""
+    first = with_reject_reason(first_call_lines(lines))
+    fields = [f for f in FIELD_POSITIONS if f in first.columns]
+    ok = F.col("reject_reason").isNull()
+    split = first.withColumn("raw", F.when(~ok, F.struct(*fields))).withColumns({c: F.when(ok, F.col(c)) for c in (*fields, "wall_clock")})
+    tolls = toll_lookup(toll_accounts).select(F.col("toll").alias("number_dial"), F.col("account").alias("acct_af"))
+    return typed_columns(split).join(tolls, "number_dial", "left").select(*CALL_COLUMNS, "file_path", "line_no", "reject_reason", "raw")
+
+
 def call_cast_rejects(lines: DataFrame) -> DataFrame:
     """One row per field of a first call line that cannot be typed."""
     first = keep_first(call_lines(lines), RAW_CALL_KEY, LINE_ORDER)

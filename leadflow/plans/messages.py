@@ -80,9 +80,13 @@ def typed_bound_rows(bound: DataFrame, strict: bool = False) -> DataFrame:
         message = F.concat(F.lit("message row cannot be typed: "), F.col("file_path"), F.lit(" "),
                            F.col("sheet_name"), F.lit(" row "), F.col("row_no").cast("string"))
         raw = raw.where(F.when(bad, F.raise_error(message)).isNull())
+    return _typed(raw)
+
+
+def _typed(raw: DataFrame, *more: Column) -> DataFrame:
     typed = raw.select("file_path", "sheet_name", "row_no",
                        *[_type_cell(F.col(f"raw_{out}"), t).alias(out) for _, out, t in MESSAGE_SPEC],
-                       workbook_account("file_path").alias("acct"))
+                       workbook_account("file_path").alias("acct"), *more)
     return typed.withColumn("call_date", F.to_date("connected"))
 
 
@@ -98,9 +102,8 @@ def load_messages(rows: DataFrame, strict: bool = False) -> DataFrame:
     return typed_messages(rows, strict).select(*MESSAGE_COLUMNS)
 
 
-def message_cast_rejects(rows: DataFrame) -> DataFrame:
-    """Cells of typed columns whose text cannot take the declared type."""
-    raw = _raw_cells(data_rows_with_header(rows)).where(F.col("raw_connected").isNotNull())
+def cast_failures() -> Column:
+    """Array of (column_name, value) for every raw cell that cannot take its declared type."""
     entries = []
     for header, out, sql_type in MESSAGE_SPEC:
         if sql_type not in ("timestamp_ntz", "int", "bigint"):
@@ -108,9 +111,26 @@ def message_cast_rejects(rows: DataFrame) -> DataFrame:
         text = F.col(f"raw_{out}")
         bad = text.isNotNull() & _type_cell(text, sql_type).isNull()
         entries.append(F.when(bad, F.struct(F.lit(header).alias("column_name"), text.alias("value"))))
-    failures = F.filter(F.array(*entries), lambda x: x.isNotNull())
-    return (raw.select("file_path", "sheet_name", "row_no", F.explode(failures).alias("f"))
-               .select("file_path", "sheet_name", "row_no", "f.column_name", "f.value"))
+    return F.filter(F.array(*entries), lambda x: x.isNotNull())
+
+
+def judged_messages(rows: DataFrame) -> DataFrame:
+    """The rows of ``load_messages`` with their place in the workbooks and
+    ``failures``, the cells that could not be typed."""
+    raw = _raw_cells(data_rows_with_header(rows)).where(F.col("raw_connected").isNotNull())
+    return _typed(raw, cast_failures().alias("failures")).select(*MESSAGE_COLUMNS, "file_path", "sheet_name", "row_no", "failures")
+
+
+def message_cast_rejects(rows: DataFrame) -> DataFrame:
+    """Cells of typed columns whose text cannot take the declared type."""
+    raw = _raw_cells(data_rows_with_header(rows)).where(F.col("raw_connected").isNotNull())
+    return listed_failures(raw.withColumn("failures", cast_failures()))
+
+
+def listed_failures(judged: DataFrame) -> DataFrame:
+    """One row per cell of ``failures``."""
+    return (judged.select("file_path", "sheet_name", "row_no", F.explode("failures").alias("f"))
+                  .select("file_path", "sheet_name", "row_no", "f.column_name", "f.value"))
 
 
 def invalid_message_states(rows: DataFrame) -> DataFrame:
