@@ -550,10 +550,10 @@ def append_billables_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Append this root's validated unique billables to its ledger (kept
     under the shared work folder) and return the ledger."""
     lake = Lake(spark, root)
-    live = _live_leads(lake)
-    deliveries = ledger.deliveries_with_toll(_calls(lake), live, _history(lake))
-    billables = leads.unique_billables(leads.gather_all_leads(_history(lake), live), _practices(lake))
-    candidates = ledger.ledger_candidates(billables, deliveries, _practices(lake))
+    typed_calls, live, past = _shared(_calls(lake)), _shared(_live_leads(lake)), _history(lake)
+    deliveries = ledger.deliveries_with_toll(typed_calls, live, past)
+    billables = leads.unique_billables(leads.gather_all_leads(past, live), _practices(lake))
+    candidates = ledger.ledger_candidates(billables, deliveries, typed_calls, past, _practices(lake))
     folder = job_folder(spark, "billables_ledger", root)
     return ledger.append_to_ledger(spark, candidates, f"{folder}/billables", f"{folder}/rejects")
 

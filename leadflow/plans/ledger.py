@@ -53,25 +53,27 @@ def deliveries_with_toll(calls: DataFrame, live: DataFrame, history: DataFrame,
     return live_rows.unionByName(old)
 
 
-def ledger_candidates(billables: DataFrame, deliveries: DataFrame, practices: DataFrame) -> DataFrame:
-    """One ledger row per unique billable, from its earliest delivery."""
+def ledger_candidates(billables: DataFrame, deliveries: DataFrame, calls: DataFrame, history: DataFrame,
+                      practices: DataFrame, cutover: dt.date = lead_plans.CUTOVER) -> DataFrame:
+    """One ledger row per unique billable that ``ledger_rejects`` doesn't list, from its earliest delivery.
+
+    The toll is that of the earliest delivery with a known one, or else of the
+    caller's first call to the account, which then came after the lead.
+    """
     names = practices.select("practice_id", "af_practice")
+    order = F.struct("lead_delivery_date", "processed")
     first = (deliveries.join(names, "practice_id", "left")
                        .groupBy(*KEY)
-                       .agg(F.min_by(F.struct("delivery_code", "processed", "lead_delivery_date"),
-                                     F.struct("lead_delivery_date", "processed")).alias("first"),
-                            F.min_by("toll", F.struct(F.col("toll").isNull(), "lead_delivery_date",
-                                                      "processed")).alias("toll")))
-    cond = [billables[k].eqNullSafe(first[k]) for k in KEY]
-    joined = billables.join(first, cond, "left")
-    when = F.coalesce(F.col("first.processed"),
-                      F.col("first.lead_delivery_date").cast("timestamp_ntz"))
+                       .agg(F.min_by(F.struct("processed", "lead_delivery_date"), order).alias("first"),
+                            *(F.min_by(c, F.struct(F.col(c).isNull(), "lead_delivery_date", "processed")).alias(c) for c in ("delivery_code", "toll"))))
+    checked = with_missing_fields(billables, calls, history, cutover).where(F.size("missing_fields") == 0)
+    joined = checked.alias("b").join(first.alias("d"), F.expr(" AND ".join(f"b.{k} <=> d.{k}" for k in KEY)), "left")
+    when = F.coalesce(F.col("first.processed"), F.col("first.lead_delivery_date").cast("timestamp_ntz"))
     return joined.select(
-        billables["callerid"].alias("client_callerid"), F.col("toll").alias("toll_dialed"),
-        billables["af_acct"].alias("campaign_id"), billables["practice_id"].alias("practice_id"),
+        F.col("b.callerid").alias("client_callerid"), F.coalesce("d.toll", "called").alias("toll_dialed"),
+        F.col("b.af_acct").alias("campaign_id"), F.col("b.practice_id").alias("practice_id"),
         F.col("caller_names").alias("names"), when.alias("lead_delivery_date"),
-        F.col("first.delivery_code").alias("lead_delivery_code"),
-        F.xxhash64(*[billables[k] for k in KEY]).alias("id"))
+        F.col("d.delivery_code").alias("lead_delivery_code"), F.xxhash64(*(f"b.{k}" for k in KEY)).alias("id"))
 
 
 def validate(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,10 +89,10 @@ def validate(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejects
 
 
-def ledger_rejects(billables: DataFrame, calls: DataFrame, history: DataFrame,
-                   cutover: dt.date = lead_plans.CUTOVER) -> DataFrame:
-    """Unique billables that lack a field the ledger requires, with the names
-    of all they lack (``missing_fields``).
+def with_missing_fields(billables: DataFrame, calls: DataFrame, history: DataFrame,
+                        cutover: dt.date = lead_plans.CUTOVER) -> DataFrame:
+    """Unique billables with the names of the required fields they lack
+    (``missing_fields``), and ``called``, the toll of the caller's first call to the account.
 
     The toll is known from a historical delivery of the billable or from any call
     of its caller to its account. Both sides are reduced to distinct keys first, so
@@ -100,8 +102,8 @@ def ledger_rejects(billables: DataFrame, calls: DataFrame, history: DataFrame,
                         .select(F.col("af_acct").alias("h_acct"), F.col("callerid").alias("h_caller"),
                                 F.col("af_prac_id").alias("h_practice"), F.lit(True).alias("delivered")).distinct())
     called = (calls.where(F.col("number_orig").isNotNull() & F.col("acct_af").isNotNull())
-                   .select(F.col("acct_af").alias("af_acct"), F.col("number_orig").alias("callerid"),
-                           F.lit(True).alias("called")).distinct())
+                   .groupBy(F.col("acct_af").alias("af_acct"), F.col("number_orig").alias("callerid"))
+                   .agg(F.min_by("number_dial", F.struct("connected", "number_dial")).alias("called")))
     same = (F.col("af_acct").eqNullSafe(F.col("h_acct")) & F.col("callerid").eqNullSafe(F.col("h_caller"))
             & F.col("practice_id").eqNullSafe(F.col("h_practice")))
     known = billables.join(called, ["af_acct", "callerid"], "left").join(delivered, same, "left")
@@ -112,9 +114,15 @@ def ledger_rejects(billables: DataFrame, calls: DataFrame, history: DataFrame,
              "lead_delivery_date": F.col("first_lead_delivery_date").isNull(),
              "lead_delivery_code": F.col("delivery_codes").isNull()}
     missing = F.filter(F.array(*[F.when(lacks[name], F.lit(name)) for name in REQUIRED]), lambda x: x.isNotNull())
-    return (known.withColumn("missing_fields", missing).where(F.size("missing_fields") > 0)
-                 .select("af_acct", "callerid", "practice_id", "af_practice", "first_lead_delivery_date",
-                         "caller_names", "caller_phones", "delivery_codes", "missing_fields"))
+    return known.withColumn("missing_fields", missing).select(*billables.columns, "called", "missing_fields")
+
+
+def ledger_rejects(billables: DataFrame, calls: DataFrame, history: DataFrame,
+                   cutover: dt.date = lead_plans.CUTOVER) -> DataFrame:
+    """Unique billables that lack a field the ledger requires; all others are in the ledger."""
+    return (with_missing_fields(billables, calls, history, cutover).where(F.size("missing_fields") > 0)
+            .select("af_acct", "callerid", "practice_id", "af_practice", "first_lead_delivery_date",
+                    "caller_names", "caller_phones", "delivery_codes", "missing_fields"))
 
 
 def append_to_ledger(spark: SparkSession, candidates: DataFrame, ledger_path: str,

@@ -98,3 +98,14 @@ def test_ledger_validation_reports_missing_fields(spark):
     assert [r.id for r in valid.collect()] == [1]
     problems = rejects.collect()[0].problems
     assert "missing toll_dialed" in problems and "unknown lead_delivery_code" in problems
+
+
+@pytest.mark.parametrize("sample", ["small_root", "odd_root"])
+def test_ledger_and_rejects_hold_every_billable_once(spark, sample, request):
+    root = request.getfixturevalue(sample)
+    held = jobs.append_billables_ledger(spark, root).selectExpr("campaign_id AS af_acct", "client_callerid AS callerid", "practice_id", "id")
+    billables = jobs.unique_billables(spark, root)
+    key = ["af_acct", "callerid", "practice_id", "af_practice"]
+    kept_out = jobs.ledger_rejects(spark, root).select(F.xxhash64(*key).alias("id"))
+    ids = sorted(r.id for r in held.select("id").union(kept_out).collect())
+    assert ids == sorted(r.id for r in billables.select(F.xxhash64(*key).alias("id")).collect())
