@@ -23,7 +23,7 @@ from leadflow.functions.domains import STATE_CODES, outside_domain
 from leadflow.plans import (billing_reports, call_analytics, calls, conversion, files, forecast,
                             forms, history, identity, inbound, leads, ledger, lookups, messages,
                             reconcile, refresh)
-from leadflow.sources import call_reports, client_workbook, form_pages, json_docs, message_sheets, run_logs
+from leadflow.sources import call_reports, client_workbook, form_pages, json_docs, message_sheets, remote, run_logs
 from leadflow.sources.workbooks import read_workbook_rows
 
 # Run date of the database extract: the day after the last live activity.
@@ -128,6 +128,12 @@ def load_form_leads(spark: SparkSession, root: str) -> DataFrame:
     return _written(_forms(Lake(spark, root)), "f_lead_email_form")
 
 
+def load_remote_form_leads(spark: SparkSession, directory: DataFrame, source: str, options: dict[str, str], ranges: remote.Ranges | None = None) -> DataFrame:
+    """Form leads read from the warehouse that collects them, through any Spark source."""
+    submissions = remote.read_remote(spark, source, options, ranges).select(*remote.FORM_LEAD_COLUMNS)
+    return _written(forms.load_form_leads(submissions, directory), "f_lead_email_form")
+
+
 def load_practices(spark: SparkSession, root: str) -> DataFrame:
     """The practice dimension."""
     lake = Lake(spark, root)

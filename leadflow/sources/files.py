@@ -7,7 +7,7 @@ the historical billing CSV, and the file listing itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HISTORY_CSV_SCHEMA = ("callerid bigint, delivery_code string, practice string, caller_name string, "
@@ -34,13 +34,20 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
 
 
 def read_report_lines(spark: SparkSession, paths) -> DataFrame:
-    """``(file_path, line_no, line)`` for every line of text report files
-    (gzip files decompress on read). Each file is read whole by one task,
-    then its lines spread out with the rest of the plan."""
-    whole = spark.read.text(paths, wholetext=True).select(_decoded_path().alias("file_path"), "value")
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    lines = F.split(body, r"\r?\n", -1)
-    return whole.select("file_path", F.posexplode(lines).alias("line_no", "line"))
+    """``(file_path, line_no, line)`` for every line of text report files.
+
+    Lines are read one at a time, also from gzip files, and large plain files
+    are split over tasks. A line's number is its place in its part of the file
+    plus the lines of the parts before, which are counted first.
+    """
+    lines = spark.read.text(paths, lineSep="\n").select(
+        _decoded_path().alias("file_path"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("id"), F.regexp_replace("value", r"\r$", "").alias("line"))
+    before = Window.partitionBy("file_path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file_path", "part").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines")) \
+                 .withColumn("before", F.coalesce(F.sum("lines").over(before), F.lit(0)))
+    return lines.join(parts, ["file_path", "part"]).select(
+        "file_path", (F.col("id") - F.col("first") + F.col("before")).cast("int").alias("line_no"), "line")
 
 
 def read_log_files(spark: SparkSession, paths) -> DataFrame:

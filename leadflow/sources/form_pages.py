@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +12,17 @@ from leadflow.functions.text import decode_basic_entities
 SELECT_NAME = "clinic_choice"
 
 
-def _select_pattern(name: str) -> str:
-    quoted = name.replace("\\", "\\\\").replace(".", "\\.")
-    return r"(?is)<select\b[^>]*\bname\s*=\s*[\"']" + quoted + r"[\"'][^>]*>(.*?)</select\s*>"
+#: An attribute of a tag, with a quoted value, a plain one or none.
+ATTRIBUTE = r"""[^\s=>"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?"""
 
+# The value attribute of an option tag, after any others. The tag may span lines.
+OPTION_VALUE = rf"""(?is)<option(?:\s+(?!value\s*=){ATTRIBUTE})*\s+value\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 
-# The value attribute of an option tag, after any others; group 2 is its text.
-# The tag may span lines.
-OPTION_VALUE = (r"""(?is)<option(?:\s+(?!value\b)[^\s=>"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?)*"""
-                r"""\s+value\s*=\s*(["'])(.*?)\1""")
+
+def _select_pattern(name: str) -> str:
+    quoted = re.sub(r"([^\w\s-])", r"\\\1", name)
+    value = "|".join(f"{q}{quoted}{q}" for q in ('"', "'", ""))
+    return rf"(?is)<select(?:\s+(?!name\s*=){ATTRIBUTE})*\s+name\s*=\s*(?:{value})(?=[\s>])[^>]*>(.*?)</select\s*>"
 
 
 def extract_form_options(pages: DataFrame, select_name: str = SELECT_NAME) -> DataFrame:
@@ -28,7 +32,8 @@ def extract_form_options(pages: DataFrame, select_name: str = SELECT_NAME) -> Da
     white-space values are dropped and ``position`` counts the kept ones.
     """
     selects = F.regexp_extract_all(F.col("html"), F.lit(_select_pattern(select_name)), 1)
-    values = F.flatten(F.transform(selects, lambda s: F.regexp_extract_all(s, F.lit(OPTION_VALUE), 2)))
+    values = F.flatten(F.transform(selects, lambda s: F.regexp_extract_all(s, F.lit(OPTION_VALUE), 1)))
+    values = F.transform(values, lambda v: F.regexp_replace(v, r"""(?s)^(["'])(.*)\1$""", "$2"))
     kept = F.filter(values, lambda v: ~v.rlike(r"^\s*$"))
     return pages.select("page_id", F.posexplode(kept).alias("position", "label"))
 

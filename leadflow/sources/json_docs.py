@@ -8,6 +8,7 @@ text) to account.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -49,15 +50,18 @@ def export_practice_map(directory: DataFrame, tblnm: str = PRACTICE_TABLE,
 
 
 def read_practice_map(documents: DataFrame) -> DataFrame:
-    """Rows rebuilt from practice documents; a column missing a row index is
-    NULL, and an index under no column yields no row."""
-    schema = "struct<tblnm:string, astype:map<string,string>, pre_sql:array<string>, map:map<string,map<string,string>>>"
-    parsed = documents.select(F.from_json("document", schema).alias("d"))
-    cells = (parsed.select(F.explode("d.map").alias("column", "cells"))
-                   .select("column", F.explode("cells").alias("idx", "value")))
-    names = [out for out, _, _ in PRACTICE_DOC_SPEC]
-    wide = cells.groupBy("idx").pivot("column", names).agg(F.first("value"))
-    return wide.select(*[F.col(out).cast(t).alias(out) for out, _, t in PRACTICE_DOC_SPEC])
+    """Rows rebuilt from column-oriented documents, with the columns and types
+    that the documents state under ``astype``; a column missing a row index is
+    NULL, and an index under no column yields no row. A value that doesn't fit
+    its type fails the job. Documents of several tables can't be read together."""
+    stated = documents.select(F.get_json_object("document", "$.astype").alias("types")).distinct().limit(2).collect()
+    if len(stated) != 1:
+        raise ValueError("expected documents that all state the same columns")
+    types = json.loads(stated[0].types)
+    cells = (documents.select(F.explode(F.variant_get(F.parse_json("document"), "$.map", "map<string,map<string,variant>>")).alias("column", "cells"))
+                      .select("column", F.explode("cells").alias("idx", "value")))
+    wide = cells.groupBy("idx").pivot("column", list(types)).agg(F.first("value"))
+    return wide.select(*(F.variant_get(F.col(f"`{name}`"), "$", of).alias(name) for name, of in types.items()))
 
 
 def export_toll_map(tolls: DataFrame) -> DataFrame:

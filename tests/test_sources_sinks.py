@@ -3,6 +3,7 @@ folder."""
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 import time
@@ -14,6 +15,8 @@ from leadflow.lake import read_table
 from leadflow.plans import calls as call_plans
 from leadflow.sinks import replace_table, write_document, write_text_lines
 from leadflow.sources import files as raw_files
+from leadflow.sources.form_pages import extract_form_options
+from leadflow.sources.json_docs import read_practice_map
 from leadflow.sources.run_logs import parse_run_logs
 from tests.compare import spark_rows
 
@@ -41,6 +44,43 @@ def test_gzip_reports_read_back_as_lines(spark, small_root, tmp_path):
     assert spark_rows(typed, typed.columns) == spark_rows(want, typed.columns)
 
 
+def test_lines_of_split_and_zipped_files_keep_their_numbers(spark, tmp_path):
+    body = [f"{i}\t{'x' * (i % 90)}" for i in range(60_000)] + ["", "last"]
+    (tmp_path / "plain.tab").write_text("\r\n".join(body))
+    with gzip.open(tmp_path / "zipped.tab.gz", "wt") as f:
+        f.write("\n".join(body) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+        lines = raw_files.read_report_lines(spark, str(tmp_path))
+        assert "wholetext" not in lines._jdf.queryExecution().toString().lower()
+        got = lines.collect()
+        parts = spark.read.text(str(tmp_path)).select("_metadata.file_block_start").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert parts > 5
+    for name in ("plain.tab", "zipped.tab.gz"):
+        assert [(r.line_no, r.line) for r in sorted(got, key=lambda r: r.line_no) if r.file_path.endswith(name)] == list(enumerate(body))
+
+
+def test_documents_state_their_own_columns_and_types(spark):
+    # A made-up document of another table.
+    text = """{"tblnm": "t", "astype": {"when": "date", "big": "bigint", "a.b": "double", "no": "boolean"}, "pre_sql": [],
+               "map": {"when": {"0": "2023-01-02"}, "big": {"0": 9007199254740993, "2": 1}, "a.b": {"2": 1.5}, "no": {"2": false}, "unstated": {"7": 1}}}"""
+    got = read_practice_map(spark.createDataFrame([(text,)], "document string").where("document IS NOT NULL"))
+    assert got.dtypes == [("when", "date"), ("big", "bigint"), ("a.b", "double"), ("no", "boolean")]
+    assert {tuple(r) for r in got.collect() if any(v is not None for v in r)} == {(dt.date(2023, 1, 2), 9007199254740993, None, None), (None, 1, 1.5, False)}
+
+
+def test_form_options_in_any_quoting(spark):
+    # A made-up form for the test.
+    page = """<select data-name="clinic_choice" id=x><option value="no"></select><SELECT id='s' name=clinic_choice data-x><option value=B>b</option>
+        <option selected data-value="z" value='it"s'>c<option value = "A &amp; C"
+        >d<option label="e">e<option value="">f</select><select name="clinic_choices"><option value=g></select>"""
+    got = extract_form_options(spark.createDataFrame([(1, page)], "page_id long, html string")).orderBy("position").collect()
+    assert [r.label for r in got] == ["B", 'it"s', "A &amp; C"]
+
+
 def test_file_listing_matches_glob_and_skips_content(spark, tmp_path):
     (tmp_path / "a").mkdir()
     for name in ("Acct 4087 - DAILY CALL DETAIL 2022-11-05.tab.gz", "README.txt", "x.tab.gz.part"):
