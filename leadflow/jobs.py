@@ -573,6 +573,13 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return refresh.published_table(spark, warehouse, "unique_billables")
 
 
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh this root's warehouse, publish its reports under fixed names and
+    return what another session finds there."""
+    refresh_warehouse(spark, root)
+    return refresh.published_views(spark)
+
+
 def call_conversion_model(spark: SparkSession, root: str) -> DataFrame:
     """Every call scored with its probability of becoming an eligible lead."""
     lake = Lake(spark, root)

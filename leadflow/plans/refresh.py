@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ BUCKETED = {"att_data": ["number_orig", "acct_af"], "gather_billables": ["caller
 REPORTS = ("gather_billables", "join_billables", "medical_master", "gather_billables_all",
            "unique_billables")
 
+#: Views named after the reports they show.
+VIEWS = {"gather_leads": "gather_billables", "reconcile_calls": "join_billables", "call_master": "medical_master",
+         "gather_all_leads": "gather_billables_all"}
+VINTAGES = {"calls_vintage": "calls", "messages_vintage": "messages"}
+
 
 def _run_id() -> str:
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -98,8 +104,25 @@ def publish_views(spark: SparkSession, warehouse: str, schema: str | None = None
     their buckets where the catalog has the run's tables.
     """
     run = published_run(spark, warehouse)
+
+    def view(name: str, source: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW {schema + '.' if schema else ''}{name} AS SELECT * FROM {source}")
+
     for name in REPORTS + ("att_data", "af_message_data", "f_lead_email_form", "prior_billables",
                            "d_practice", "toll_lookup", "feed_vintage", "feed_freshness"):
         table = _bucket_table(run, name)
         source = table if name in BUCKETED and spark.catalog.tableExists(table) else f"parquet.`{run}/{name}`"
-        spark.sql(f"CREATE OR REPLACE VIEW {schema + '.' if schema else ''}{name} AS SELECT * FROM {source}")
+        view(name, source)
+    for name, report in VIEWS.items():
+        view(name, f"parquet.`{run}/{report}`")
+    for name, feed in VINTAGES.items():
+        view(name, f"parquet.`{run}/feed_vintage` WHERE feed = '{feed}'")
+
+
+def published_views(spark: SparkSession) -> DataFrame:
+    """Rows of each published report and the vintage of each feed, read by name in a session of its own."""
+    other = spark.newSession()
+    found = [other.table(name).agg(F.lit(name).alias("view"), F.count(F.lit(1)).alias("rows"),
+                                   (F.max("vintage") if name in VINTAGES else F.lit(None).cast("timestamp")).alias("vintage"))
+             for name in (*VIEWS, "unique_billables", *VINTAGES)]
+    return reduce(DataFrame.unionByName, found)

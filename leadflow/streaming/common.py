@@ -24,7 +24,7 @@ from leadflow.session import work_root
 
 # Version of the persisted state layout; a new layout starts new folders
 # instead of resuming state written in an older one.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 
 
 def job_folder(spark: SparkSession, job: str, source_root: str) -> str:
@@ -77,9 +77,9 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def run_to_completion(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                      checkpoint: str, query_name: str | None = None) -> None:
+                      checkpoint: str, query_name: str | None = None, output_mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop."""
-    writer = (stream.writeStream.foreachBatch(handler)
+    writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
                     .option("checkpointLocation", checkpoint)
                     .trigger(availableNow=True))
     if query_name:

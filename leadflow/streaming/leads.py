@@ -18,7 +18,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from leadflow.functions.text import file_name, matches_glob
 from leadflow.lake import read_table
-from leadflow.operators.relational import merge_distinct_sorted
 from leadflow.plans import forms as form_plans
 from leadflow.plans import history as history_plans
 from leadflow.plans import leads as lead_plans
@@ -26,9 +25,7 @@ from leadflow.plans import lookups
 from leadflow.plans.files import MESSAGES_GLOB
 from leadflow.plans.messages import MESSAGE_COLUMNS, typed_bound_rows
 from leadflow.streaming.sheet_state import BOUND_SCHEMA, SHEET_STATE, bind_sheet
-from leadflow.streaming.common import (append_batch, job_folder, overwrite_partitions,
-                                       read_or_empty, run_to_completion, table_stream,
-                                       touched_values)
+from leadflow.streaming.common import append_batch, job_folder, read_or_empty, run_to_completion, table_stream
 
 def bind_headers(rows_stream: DataFrame) -> DataFrame:
     """Data rows of a streamed workbook feed, each with its sheet's header."""
@@ -90,63 +87,47 @@ def stream_form_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/forms").select(*form_plans.FORM_COLUMNS)
 
 
+BILLABLES = ("first_lead_delivery_date date, af_acct int, callerid long, caller_names array<string>, practice_id int, af_practice string, "
+             "caller_phones array<string>, lead_delivery_dates array<date>, delivery_codes array<string>, processed array<timestamp_ntz>, "
+             "af_dispos array<string>, af_logs array<string>, batch_id int")
 BILLING_KEY = ["af_acct", "callerid", "practice_id", "af_practice"]
-BUCKETS = 64
-
-
-def _bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64(*BILLING_KEY), F.lit(buckets)).cast("int"))
-
-
-def _billing_rows(leads: DataFrame, practices: DataFrame) -> DataFrame:
-    return lead_plans.unique_billables(leads, practices)
-
-
-def _merge_billables(rows: DataFrame) -> DataFrame:
-    arrays = [out for out, _ in lead_plans.BILLABLE_ARRAYS]
-    merged = rows.groupBy(*BILLING_KEY).agg(
-        F.min("first_lead_delivery_date").alias("first_lead_delivery_date"),
-        *[merge_distinct_sorted(a).alias(a) for a in arrays])
-    return merged.select(*lead_plans.BILLABLE_COLUMNS)
 
 
 def maintain_billables(spark: SparkSession, messages_stream: DataFrame, forms_stream: DataFrame,
                        history: DataFrame, directory: DataFrame, folder: str,
-                       cutover: dt.date = lead_plans.CUTOVER, buckets: int = BUCKETS) -> str:
-    """Keep the unique billables table current as leads arrive.
+                       cutover: dt.date = lead_plans.CUTOVER) -> str:
+    """Keep the unique billables current as leads arrive; read them with ``current_billables``.
 
-    History seeds the table once. Each batch of live leads is reduced to one
-    row per billing key, then merged with the stored rows of the same hash
-    buckets (earliest date, union of details); billing state never expires.
+    Leads are first appended to ``<folder>/leads``, history among them. A
+    second stream aggregates that table by billing key. Spark's state store
+    holds the first date and the details of every key and never drops any,
+    so a batch reads and writes only the keys that its leads touch.
     """
     practices = lookups.practice_dimension(directory)
-    table = f"{folder}/billables"
+    lead_table = f"{folder}/leads"
     seeded = f"{folder}/_seeded"
-    if read_or_empty(spark, seeded, T.StructType([T.StructField("ok", T.BooleanType())])).isEmpty():
-        old = lead_plans.gather_all_leads(history, _empty_live(spark), cutover)
-        overwrite_partitions(_bucket(_billing_rows(old, practices), buckets), table, ["bucket"])
+    if read_or_empty(spark, seeded, "ok boolean").isEmpty():
+        append_batch(lead_plans.gather_all_leads(history, _empty_live(spark), cutover), lead_table, -1)
         spark.createDataFrame([(True,)], "ok boolean").write.mode("overwrite").parquet(seeded)
 
     msg_leads = lead_plans.message_leads(typed_bound_rows(bind_headers(messages_stream)))
     frm_leads = lead_plans.form_leads(form_plans.load_form_leads(forms_stream, directory))
-    live = msg_leads.unionByName(frm_leads).select(*lead_plans.LEAD_COLUMNS)
+    live = msg_leads.unionByName(frm_leads).where(F.col("lead_delivery_date") >= F.lit(cutover)).select(*lead_plans.ALL_LEAD_COLUMNS)
+    run_to_completion(live, lambda batch, batch_id: append_batch(batch, lead_table, batch_id), f"{folder}/_checkpoint")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("lead_delivery_date") >= F.lit(cutover))
-        new_rows = _bucket(_billing_rows(fresh.select(*lead_plans.ALL_LEAD_COLUMNS), practices),
-                           buckets).persist()
-        touched = touched_values(new_rows, "bucket")
-        if touched:
-            stored = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-            both = stored.select(*lead_plans.BILLABLE_COLUMNS).unionByName(
-                new_rows.select(*lead_plans.BILLABLE_COLUMNS))
-            overwrite_partitions(_bucket(_merge_billables(both), buckets), table, ["bucket"])
-        new_rows.unpersist()
-
-    run_to_completion(live, handle, f"{folder}/_checkpoint")
+    leads = spark.readStream.schema(T.StructType([*live.schema.fields, T.StructField("batch_id", T.IntegerType())])).parquet(lead_table).drop("batch_id")
+    run_to_completion(lead_plans.unique_billables(leads, practices), lambda batch, batch_id: append_batch(batch, f"{folder}/billables", batch_id),
+                      f"{folder}/_billables_checkpoint", output_mode="update")
     return folder
 
 
+def current_billables(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest row of every billing key."""
+    rows = read_or_empty(spark, f"{folder}/billables", BILLABLES)
+    newest = F.max_by(F.struct(*lead_plans.BILLABLE_COLUMNS), "batch_id").alias("row")
+    return rows.groupBy(*BILLING_KEY).agg(newest).select("row.*")
+
+
 def _empty_live(spark: SparkSession) -> DataFrame:
     schema = ("af_acct int, lead_delivery_date date, practice_id int, callerid bigint, "
               "caller_name string, caller_phone string, processed timestamp_ntz, af_logs string, "
@@ -161,4 +142,4 @@ def stream_unique_billables(spark: SparkSession, root: str) -> DataFrame:
                        table_stream(spark, root, "form_submissions"),
                        history_plans.load_history(read_table(spark, root, "billing_history")),
                        read_table(spark, root, "practice_directory"), folder)
-    return spark.read.parquet(f"{folder}/billables").select(*lead_plans.BILLABLE_COLUMNS)
+    return current_billables(spark, folder)

@@ -67,6 +67,11 @@ def test_other_sessions_can_query_the_published_views(spark, warehouse):
     for name in refresh.REPORTS:
         want = refresh.published_table(spark, warehouse, name)
         assert other.table(name).columns == want.columns and other.table(name).count() == want.count()
+    found = {r.view: (r.rows, r.vintage) for r in refresh.published_views(spark).collect()}
+    vintages = {r.feed: r.vintage for r in refresh.published_table(spark, warehouse, "feed_vintage").collect()}
+    assert found == {**{view: (refresh.published_table(spark, warehouse, table).count(), None) for view, table in refresh.VIEWS.items()},
+                     "unique_billables": (refresh.published_table(spark, warehouse, "unique_billables").count(), None),
+                     "calls_vintage": (1, vintages["calls"]), "messages_vintage": (1, vintages["messages"])}
 
 
 def test_failed_refresh_publishes_nothing(spark, warehouse, tmp_path):

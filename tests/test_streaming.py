@@ -21,7 +21,7 @@ from leadflow.plans.files import feed_vintage
 from leadflow.streaming.calls import hourly_counts, ingest_calls, ingested_calls, ingested_rejects
 from leadflow.streaming.common import folder_stream
 from leadflow.streaming.files import track_feed_vintage
-from leadflow.streaming.leads import ingest_forms, ingest_messages, maintain_billables
+from leadflow.streaming.leads import current_billables, ingest_forms, ingest_messages, maintain_billables
 from tests.compare import spark_rows
 
 PIECES = 4
@@ -123,7 +123,7 @@ def test_billables_stream_matches_batch_report(spark, root):
     for _ in range(2):
         maintain_billables(spark, stream_of(spark, msg_in, msg_schema),
                            stream_of(spark, frm_in, frm_schema), history, directory, work)
-    got = spark.read.parquet(f"{work}/billables").select(*lead_plans.BILLABLE_COLUMNS)
+    got = current_billables(spark, work)
     live = lead_plans.gather_leads(
         message_plans.load_messages(read_table(spark, root, "message_sheet_rows")),
         form_plans.load_form_leads(read_table(spark, root, "form_submissions"), directory))
@@ -131,6 +131,18 @@ def test_billables_stream_matches_batch_report(spark, root):
                                        lookups.practice_dimension(directory))
     same(got, want)
 
+    # One more submission of a known lead, made up for the test, changes one row only; a replayed batch changes none.
+    rows = spark.read.parquet(f"{work}/billables")
+    before = rows.count()
+    again = read_table(spark, root, "form_submissions").where("af_acct IS NOT NULL AND af_msg_id RLIKE '[0-9]{3}' AND practice IS NOT NULL").limit(1)
+    again.withColumn("date_submitted", F.lit("2023-03-31T23:00:00")).coalesce(1).write.parquet(f"{frm_in}/p9")
+    for _ in range(2):
+        maintain_billables(spark, stream_of(spark, msg_in, msg_schema), stream_of(spark, frm_in, frm_schema), history, directory, work)
+        assert spark.read.parquet(f"{work}/billables").count() - before in (1, 2)
+        after = current_billables(spark, work)
+        assert after.exceptAll(want).count() in (1, 2) and after.count() - want.count() in (0, 1)
+        _forget_last_commit(f"{work}/_billables_checkpoint")
+
 
 def test_feed_vintage_stream_matches_batch(spark, root):
     folder_in, schema = split_shuffled(spark, root, "feed_files")
