@@ -2,14 +2,14 @@
 
 A fingerprint is a sum, modulo powers of two, of wide vectors hashed from the
 text's paragraphs. So it doesn't depend on their order, and a paragraph is
-inserted or deleted by adding or subtracting its vector. A second part sums
-small vectors of sentences, from which the share of common text can be told.
+inserted or deleted by adding or subtracting its vector. One part of the vector
+stands for the whole paragraph; the other counts its short runs of characters,
+from which the share of common text can be told.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
+from base64 import b64encode
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
 
@@ -20,45 +20,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.tables import documents
-from leadflow.llm.words import mixed
+from leadflow.llm.words import mixed, odd_numbers
 
-#: Sentences of level k are a quarter as many as those of level k - 1; each level has so many counters.
-LEVELS, COUNTERS = 5, 32
-PIECE = re.compile(r"[^.!?|\n]*[.!?|\n]*")
+#: Characters in a run; at the end of a paragraph runs are shorter.
+RUN = 12
+#: Signed sums of 32 bits over all runs; an estimated likeness is off by 0.04 (at 0.75) to 0.09 (at 0).
+SUMS = 128
+#: Characters that are hashed at once; a longer text makes a batch of its own.
+BATCH_CHARS = 500_000
+PLACES = odd_numbers(1, 7)[0]
+
+
+def _runs(codes: np.ndarray) -> np.ndarray:
+    """Hash of the run that starts at each code point, up to the line feed that ends its paragraph.
+
+    The hash also tells how often the paragraph has had the same run, so that
+    a text's repetitions count no more than its other parts.
+    """
+    powers, inverse = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(codes) - 1, x, np.uint64)]), dtype=np.uint64)
+                       for x in (PLACES, pow(int(PLACES), -1, 2**64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(codes.astype(np.uint64) + np.uint64(1)) * powers, dtype=np.uint64)])
+    breaks = np.flatnonzero(codes == 10)
+    end = np.repeat(breaks, np.diff(np.concatenate([[-1], breaks])))
+    # Divided by the power of its first place, a run has the same sum wherever it starts.
+    runs = (sums[np.minimum(np.arange(len(codes)) + RUN, end)] - sums[:-1]) * inverse
+    own = runs ^ mixed(end.astype(np.uint64))
+    order = np.argsort(own)
+    first = np.flatnonzero(np.concatenate([[True], np.diff(own[order]) != 0]))
+    earlier = np.empty(len(codes), np.uint64)
+    earlier[order] = np.arange(len(codes)) - np.repeat(first, np.diff(np.append(first, len(codes))))
+    return mixed(mixed(runs) + earlier)
+
+
+def _run_sums(texts: list[str]) -> np.ndarray:
+    """Every run adds one to a random sum of its text, or takes one off."""
+    codes = np.frombuffer("".join(f"{text}\n" for text in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    draw = _runs(codes)
+    slot = np.repeat(np.arange(len(texts)) * SUMS, [len(text) + 1 for text in texts]) + (draw & np.uint64(SUMS - 1)).astype(np.int64)
+    sign = np.where(codes == 10, 0.0, np.where(draw >> np.uint64(63), 1.0, -1.0))
+    return np.bincount(slot, sign, len(texts) * SUMS).astype(np.int64).astype("<u4").reshape(-1, SUMS)
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
-    """One row per text: 16 sums of 32 bits over its lines, the number of its
-    sentences, and the counters of 8 bits over its sentences, as bytes."""
+    """One row per text: 16 sums over its paragraphs, then those over its runs, all modulo 2**32."""
     if not texts:
-        return np.zeros((0, 68 + LEVELS * COUNTERS), np.uint8)
+        return np.zeros((0, 16 + SUMS), "<u4")
     lines = [text.split("\n") for text in texts]
     hashed = np.frombuffer(b"".join(blake2b(line.encode("utf-8", "surrogatepass")).digest() for own in lines for line in own), "<u4").reshape(-1, 16)
     sums = np.add.reduceat(hashed, np.cumsum([0] + [len(own) for own in lines[:-1]]), axis=0, dtype=np.uint32)
-    pieces = [[zlib.crc32(p.encode("utf-8", "surrogatepass")) for p in PIECE.findall(text) if p] for text in texts]
-    number = np.array([len(own) for own in pieces], "<u4")
-    draw = mixed(np.array([p for own in pieces for p in own], np.uint64) + np.uint64(1))
-    level = np.minimum(sum((draw >> np.uint64(64 - 2 * k) == 0).astype(np.int64) for k in range(1, LEVELS)), LEVELS - 1)
-    counters = np.zeros((len(texts), LEVELS * COUNTERS), np.uint8)
-    np.add.at(counters, (np.repeat(np.arange(len(texts)), number), level * COUNTERS + (draw & np.uint64(COUNTERS - 1)).astype(np.int64)),
-              ((draw >> np.uint64(8)) % np.uint64(255) + np.uint64(1)).astype(np.uint8))
-    return np.concatenate([sums.astype("<u4").view(np.uint8), number[:, None].view(np.uint8), counters], axis=1)
+    found, first, held = [], 0, 0
+    for i, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= BATCH_CHARS or i == len(texts):
+            found.append(_run_sums(texts[first:i]))
+            first, held = i, 0
+    return np.concatenate([sums.astype("<u4"), np.concatenate(found)], axis=1)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Estimated share of sentences in common, from 0 to 1; 1 for equal fingerprints.
+    """Estimated share of runs in common, from 0 to 1; 1 for equal fingerprints.
 
-    The share of counters that differ tells how many sentences only one of the
-    texts has. Levels where nearly all counters differ hold too many and are
-    left out; the others stand for their share of all sentences.
+    Sums of different runs cancel out in the product of two fingerprints, so it
+    tells how often the texts have the same runs.
     """
-    differ = (a[:, 68:] != b[:, 68:]).reshape(len(a), LEVELS, COUNTERS).mean(axis=2)
-    clear = np.cumprod((differ <= 0.9)[:, ::-1], axis=1)[:, ::-1].astype(bool)
-    share = np.array([0.75 * 0.25**k for k in range(LEVELS - 1)] + [0.25 ** (LEVELS - 1)])
-    single = np.where(clear, -np.log1p(-np.minimum(differ, 0.9)) * COUNTERS, 0).sum(axis=1) / np.maximum((clear * share).sum(axis=1), 1e-9)
-    single[~clear.any(axis=1)] = np.inf
-    total = (a[:, 64:68].copy().view("<u4") + b[:, 64:68].copy().view("<u4").astype(np.int64))[:, 0]
-    return np.where((a == b).all(axis=1), 1.0, np.clip(1 - single / np.maximum(total, 1), 0, 1))
+    x, y = (marks[:, 16:].astype("<i4").astype(float) for marks in (a, b))
+    share = 2 * (x * y).sum(axis=1) / np.maximum((x * x + y * y).sum(axis=1), 1)
+    return np.where((a == b).all(axis=1), 1.0, np.clip(share, 0, 1))
 
 
 def _compared(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +106,7 @@ def _compared(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 pa.array([x[1] for x, _ in pairs], pa.int64()), pa.array([len(x[2]) for x, _ in pairs], pa.int64()),
                 pa.array([sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited]),
-                pa.array([x.tobytes().hex() for x in own]), pa.array([x.tobytes().hex() for x in changed]),
+                pa.array([b64encode(x).decode() for x in own]), pa.array([b64encode(x).decode() for x in changed]),
                 pa.array(likeness(own, changed)), pa.array(likeness(own, following))],
                 ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
