@@ -9,6 +9,7 @@ row, so no text is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from leadflow.llm.tables import documents
 
 #: Code points between parts of one credential.
 SCOPE = 200
+#: Matches whose places are added up at once.
+BLOCK = 100
 VALUE = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
@@ -44,26 +47,46 @@ NAMES = [k.name for k in (*STRONG, *WEAK)]
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, found: Column, kind: int) -> Column:
     """Places of the matches ``found`` of a kind's pattern, failing ones left out.
 
     The pieces between matches and the matches themselves add up to the text,
-    so their lengths give every start.
+    so their lengths give every start. They are added up in blocks, and then
+    the blocks, as every step copies what it has added so far.
     """
     kind_of = (*STRONG, *WEAK)[kind]
     literal = kind_of.pattern.replace("\\", "\\\\").replace("'", "\\'")
     gaps = F.split(text, F.lit(kind_of.pattern), -1)
-    empty = F.array().cast(SPANS)
+    checked = F.expr(f"transform(_found{kind}, m -> named_struct('size', length(m), 'keep', {kind_of.keep.replace('{pattern}', literal)}))")
+    parts = F.zip_with(checked, F.slice(gaps, 1, F.size(found)), lambda c, gap: F.struct(F.length(gap).alias("gap"), c["size"].alias("size"), c["keep"].alias("keep")))
 
-    def step(state: Column, part: Column) -> Column:
-        start = (state["at"] + F.length(part["gap"])).cast("int")
-        end = (start + F.length(part["m"])).cast("int")
+    def place(state: Column, part: Column) -> Column:
+        start = (state["at"] + part["gap"]).cast("int")
+        end = (start + part["size"]).cast("int")
         own = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
         return F.struct(end.alias("at"), F.when(part["keep"], F.concat(state["spans"], F.array(own))).otherwise(state["spans"]).alias("spans"))
 
-    checked = F.expr(f"transform(_found{kind}, m -> named_struct('m', m, 'keep', {kind_of.keep.replace('{pattern}', literal)}))")
-    parts = F.zip_with(checked, F.slice(gaps, 1, F.size(found)), lambda c, gap: F.struct(gap.alias("gap"), c["m"].alias("m"), c["keep"].alias("keep")))
-    return F.when(F.size(found) > 0, F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step)["spans"]).otherwise(empty)
+    def follow(state: Column, block: Column) -> Column:
+        return F.struct((state["at"] + block["at"]).cast("int").alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["spans"], lambda s: F.struct((s["start"] + by).cast("int").alias("start"), s["kind"].alias("kind"),
+                                                              (s["end"] + by).cast("int").alias("end")))
+
+    def in_blocks(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(BLOCK)), lambda first: F.aggregate(
+            F.slice(parts, first, F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), place))
+
+    def joined(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), follow)["starts"]
+        return F.flatten(F.zip_with(blocks, starts, moved))
+
+    return _with(_with(parts, in_blocks), joined)
 
 
 def _of(kind: str) -> Column:
@@ -115,7 +138,9 @@ def without_credentials(docs: DataFrame, mark: str = "[credential]") -> DataFram
 
     start = F.struct(F.col("text").alias("text"), F.lit(0).alias("at"), F.lit("").alias("out"))
     clean = F.aggregate("credentials", start, step, lambda s: F.concat(s["out"], F.substring(s["text"], s["at"] + 1, F.length(s["text"]))))
-    return find_credentials(docs).withColumn("text", F.when(F.size("credentials") > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
+    found = find_credentials(docs.select("text", F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("_row")))
+    hidden = F.when(F.size("credentials") > 0, clean).otherwise(F.col("text")).alias("text")
+    return found.select(*(hidden if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns))
 
 
 def document_credentials(spark: SparkSession, root: str) -> DataFrame:
