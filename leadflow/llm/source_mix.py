@@ -90,7 +90,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: floa
     other columns stay, except that earlier columns named like the added ones
     are replaced. Rows equal in doc_id and size are interchangeable.
     """
-    docs = docs.drop("source_size", "target", "taken").withColumn("size", F.coalesce("size", F.lit(0)).cast("long"))
+    names = [c for c in docs.columns if c not in ("source_size", "target", "taken")]
+    others = [c for c in names if c not in ("doc_id", "source", "size")]
+    # Other columns travel in one, so that their names can't clash with those used here.
+    docs = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
+                       *([F.struct(*others).alias("_row")] if others else []))
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("source_docs"))
     targets = source_targets(sizes, weights, share, most)
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
@@ -126,7 +130,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: floa
                 + (chosen(block + 1) - chosen(block)) * (word - block * block_words))
 
     taken = taken_before(F.col("_end")) - taken_before(F.col("_end") - F.col("size"))
-    return placed.withColumn("taken", taken.cast("long")).select(*docs.columns, "source_size", "target", "taken")
+    return placed.withColumn("taken", taken.cast("long")).select(
+        *(F.col("_row")[c].alias(c) if c in others else c for c in names), "source_size", "target", "taken")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
