@@ -18,8 +18,8 @@ from leadflow.llm.tables import pages
 
 #: (address prefix, verdict): the host with all its subdomains, and the start of the path.
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
-#: A segment is common on a host if it makes up this share of the addresses beside it there. It
-#: can stay fixed if the hosts where it is common have so many addresses with it.
+#: A segment is common on a host if it has so many addresses there, or this share of those
+#: beside it. It can stay fixed if the hosts where it is common have so many addresses with it.
 FIXED_SHARE, FIXED_ADDRESSES = 0.01, 5
 #: Labelled addresses that the wider group counts as.
 PRIOR = 5.0
@@ -68,7 +68,7 @@ def path_templates(paths: DataFrame) -> DataFrame:
         counts = stored(left.groupBy("host", "template", "segment").agg(*_totals("n", "labelled", "bad")), "urls-segments")
         siblings = stored(counts.groupBy("host", "template").agg(F.sum("n").alias("host_n"), F.sum("labelled").alias("host_labelled"),
                                                                  F.sum("bad").alias("host_bad")), "urls-siblings")
-        common = stored(counts.join(siblings, ["host", "template"]).where(F.col("n") >= FIXED_SHARE * F.col("host_n")), "urls-common")
+        common = stored(counts.join(siblings, ["host", "template"]).where((F.col("n") >= FIXED_ADDRESSES) | (F.col("n") >= FIXED_SHARE * F.col("host_n"))), "urls-common")
         everywhere = stored(common.groupBy("template", "segment").agg(*_totals("n", "labelled", "bad")).where(F.col("n") >= FIXED_ADDRESSES)
                             .join(siblings.groupBy("template").agg(F.sum("host_labelled").alias("all_labelled"), F.sum("host_bad").alias("all_bad")), "template")
                             .withColumn("rate", (F.col("bad") + PRIOR * (F.col("all_bad") + 1) / (F.col("all_labelled") + 2)) / (F.col("labelled") + PRIOR))
@@ -99,9 +99,9 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Dat
     new = ["host", "path", "rule", "template", "badness", "verdict"]
     parsed = urls.drop(*new).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))}) \
                  .withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)) \
-                 .withColumn("bad", (F.col("_rule.verdict") == "block").cast("int"))
-    paths = stored(parsed.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.count("bad").alias("labelled"),
-                                                      F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")), "urls-paths")
+                 .withColumn("_bad", (F.col("_rule.verdict") == "block").cast("int"))
+    paths = stored(parsed.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.count("_bad").alias("labelled"),
+                                                      F.coalesce(F.sum("_bad"), F.lit(0)).alias("bad")), "urls-paths")
     placed = path_templates(paths)
     counts = stored(placed.groupBy("host", "template").agg(*_totals("labelled", "bad")), "urls-templates")
     labelled, bad = counts.agg(F.sum("labelled"), F.sum("bad")).first()
