@@ -120,7 +120,9 @@ def without_credentials(docs: DataFrame, mark: str = "[credential]") -> DataFram
 
 def document_credentials(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document: counts per kind, a digest of the strong ones, and all places."""
+    def count(kind: int) -> Column:
+        return F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("long")
+
     found = find_credentials(documents(spark, root).select("doc_id", "text"))
-    return found.select("doc_id", *(F.size(F.filter("strong", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind.name}")
-                                    for k, kind in enumerate(STRONG)),
+    return found.select("doc_id", *(count(k).alias(f"n_{kind.name}") for k, kind in enumerate(STRONG)),
                         F.sha2(listed(F.col("strong")), 256).alias("base_sha256"), listed(F.col("credentials")).alias("spans"))
