@@ -4,11 +4,14 @@ Each text becomes a ProbMinHash signature: every shingle sends random arrivals,
 more often the more it is repeated, and each register keeps the shingle that
 arrives first. Two signatures agree in a register with the probability Jaccard
 similarity of their texts. Texts that agree in a band of registers are
-candidates; each candidate pair is then compared exactly.
+candidates. Each is first compared exactly with a few leading ones, which joins
+most near copies to classes. Then the texts that share a band but not a class
+are compared with each other, so that no link between classes is lost.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +29,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the similarity above misses all 20 bands of 5 with a probability of 0.0004.
 BANDS, ROWS = 20, 5
+#: Signatures may fall short of the similarity by so much, since they only estimate it.
+SLACK = 0.2
+#: Words of the texts dealt to one part of a large group; a text counts as at least LEAST_WORDS.
+PART_WORDS, LEAST_WORDS = 250_000, 500
 #: Size of the bitmap that keeps texts without a candidate from being shuffled (8 MB).
 FILTER_BITS = 1 << 26
 
@@ -92,45 +99,58 @@ def probability_jaccard(a: dict[int, int], b: dict[int, int]) -> float:
         return 0.0
     if len(a) == sum(a.values()) and len(b) == sum(b.values()):
         return len(shared) / (len(a) + len(b) - len(shared))
-    every = list(a.keys() | b.keys())
-    x, y = (np.array([c.get(k, 0) for k in every], float) for c in (a, b))
-    kinds, number = np.unique([(a[k], b[k]) for k in shared], axis=0, return_counts=True)
-    return float(sum(n / np.maximum(x / p, y / q).sum() for (p, q), n in zip(kinds, number, strict=True)))
+    # Most shingles have one of a few pairs of counts, so those are summed instead of the shingles.
+    kinds = Counter((a[k], b[k]) for k in shared)
+    alone = [Counter(c.values()) for c in (a, b)]
+    for (p, q), n in kinds.items():
+        alone[0][p] -= n
+        alone[1][q] -= n
+    every = [*((x, y, n) for (x, y), n in kinds.items()), *((x, 0, n) for x, n in alone[0].items()), *((0, y, n) for y, n in alone[1].items())]
+    return sum(number / sum(n * max(x / p, y / q) for x, y, n in every) for (p, q), number in kinds.items())
 
 
-def _compared(width: int, similarity: float):
-    def counts(texts: list[str]) -> list[dict[int, int]]:
-        found: list[dict[int, int]] = []
-        for batch in batches(texts):
-            owner, shingles, number = shingles_of(words_of(batch), width)
-            ends = np.searchsorted(owner, np.arange(batch.last - batch.first + 1))
-            found += [dict(zip(shingles[i:j].tolist(), number[i:j].tolist(), strict=True)) for i, j in zip(ends, ends[1:])]
-        return found
+def _shingle_counts(texts: list[str], width: int) -> list[dict[int, int]]:
+    found: list[dict[int, int]] = []
+    for batch in batches(texts):
+        owner, shingles, number = shingles_of(words_of(batch), width)
+        ends = np.searchsorted(owner, np.arange(batch.last - batch.first + 1))
+        found += [dict(zip(shingles[i:j].tolist(), number[i:j].tolist(), strict=True)) for i, j in zip(ends, ends[1:])]
+    return found
+
 
+def _compared(width: int, similarity: float):
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for at in range(0, part.num_rows, 200):
                 rows = part.slice(at, 200)
-                near = [probability_jaccard(a, b) for a, b in zip(*(counts(rows.column(c).to_pylist()) for c in ("text", "other")), strict=True)]
+                near = [probability_jaccard(a, b) for a, b in zip(*(_shingle_counts(rows.column(c).to_pylist(), width) for c in ("text", "other")), strict=True)]
                 yield rows.select(["src", "dst"]).filter(pa.array([x >= similarity for x in near]))
     return compare
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """(src, dst) of texts that share a band, from (node, bands).
+def shared_bands(texts: DataFrame) -> DataFrame:
+    """One row per text and band that it shares with another text, from (node, bands).
 
-    Within a band's group every text is paired with a few leaders only: the
-    text that meets most others over all bands, and the leaders of the smaller
-    groups that also share a second band. So pairs grow with the texts, not
-    with the square of a group.
+    ``at`` is the band's place, ``count`` the size of its group, and ``band1``
+    and ``band7`` are other bands of the text.
     """
     n = F.size("bands")
     rows = texts.select("node", "bands", F.posexplode("bands").alias("at", "band")).select(
-        "node", "band", *(F.get("bands", (F.col("at") + k) % n).alias(f"band{k}") for k in (1, 7)))
+        "node", "at", "band", *(F.get("bands", (F.col("at") + k) % n).alias(f"band{k}") for k in (1, 7)))
     groups = stored(rows.groupBy("band").count().where("count > 1"), "copies-bands")
-    shared = stored(rows.join(groups, "band"), "copies-shared")
+    return stored(rows.join(groups, "band"), "copies-shared")
+
+
+def leading_pairs(shared: DataFrame) -> DataFrame:
+    """(src, dst) of each text and a few leaders of its bands' groups.
+
+    Leaders are the text that meets most others over all bands, and the
+    leaders of the smaller groups that also share a second band. These pairs
+    join most near copies and grow with the texts, not with the square of a
+    group; ``candidate_groups`` holds what they leave.
+    """
     met = shared.groupBy("node").agg(F.sum("count").alias("met"))
-    ranked = stored(shared.drop("count").join(met, "node")
+    ranked = stored(shared.drop("count", "at").join(met, "node")
                     .withColumn("rank", F.col("met") * 2**20 + F.pmod(F.xxhash64("node"), F.lit(2**20))), "copies-ranked")
     pairs = None
     for by in (["band"], ["band", "band1"], ["band", "band7"]):
@@ -140,13 +160,61 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
-def _alike(similarity: float, slack: float = 0.2):
+def candidate_groups(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """(group, at, node, class, apart): groups in which every two texts meet that share a band but not a class.
+
+    ``shared`` also has each text's number of words; ``classes`` has node and
+    class. Texts of a band's largest class only have to meet those ``apart``
+    from it. Large groups are dealt in parts of a bounded size, and each part
+    of the texts apart meets each part of all texts.
+    """
+    rows = shared.where("count > 2").join(classes, "node")  # two texts alone have been compared
+    weight = F.sum(F.greatest("words", F.lit(LEAST_WORDS)))
+    sizes = rows.groupBy("band", "class").agg(weight.alias("size"))
+    largest = sizes.groupBy("band").agg(F.max(F.struct("size", "class")).alias("top"), F.sum("size").alias("all"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    parts = largest.select("band", F.col("top.class").alias("top"), F.ceil(F.col("all") / PART_WORDS).alias("parts"),
+                           F.ceil((F.col("all") - F.col("top.size")) / PART_WORDS).alias("apart_parts"))
+    own, own_apart = F.pmod(F.xxhash64("node"), "parts"), F.pmod(F.xxhash64("node", F.lit(1)), "apart_parts")
+    met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("apart_parts") - 1), lambda k: F.struct(k.alias("a"), own.alias("b")))
+    meets = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda k: F.struct(own_apart.alias("a"), k.alias("b")))
+    dealt = rows.join(parts, "band").withColumn("apart", F.col("class") != F.col("top"))
+    return dealt.select("band", "at", "node", "class", "apart", F.explode(F.when(F.col("apart"), F.array_union(met, meets)).otherwise(met)).alias("part")) \
+                .select(F.xxhash64("band", "part.a", "part.b").alias("group"), "at", "node", "class", "apart")
+
+
+def _joining(width: int, similarity: float):
+    """Links between the classes of one group's texts, only as many as join them."""
+    def links(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        node, classes, apart, at = (group.column(c).to_numpy().copy() for c in ("node", "class", "apart", "at"))
+        signed = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(len(node), -1)
+        bands = np.array(group.column("bands").to_pylist())
+        pairs = []
+        for i in np.flatnonzero(apart):
+            j = np.flatnonzero((classes != classes[i]) & (~apart | (np.arange(len(node)) > i)))
+            j = j[(signed[j] == signed[i]).mean(axis=1) >= similarity - SLACK]
+            j = j[(bands[j] == bands[i]).argmax(axis=1) == at[i]]  # two texts are compared in the first band they share
+            pairs.append(np.stack([np.full(len(j), i), j]))
+        src, dst = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), int)
+        used = np.unique([src, dst])
+        counts = dict(zip(used.tolist(), _shingle_counts(group.column("text").take(pa.array(used)).to_pylist(), width), strict=True))
+        found = []
+        for i, j in zip(src.tolist(), dst.tolist()):
+            if classes[i] != classes[j] and probability_jaccard(counts[i], counts[j]) >= similarity:
+                found.append((i, j))
+                classes[classes == classes[i]] = classes[j]
+        ends = np.array(found, int).reshape(-1, 2)
+        return pa.table({"src": node[ends[:, 0]], "dst": node[ends[:, 1]]})
+    return links
+
+
+def _alike(similarity: float):
     """Keep pairs whose signatures, of which 8 bits a register are kept, don't rule out the similarity."""
     def likely(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             if part.num_rows:
                 a, b = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint8).reshape(part.num_rows, -1) for c in ("signature", "other"))
-                yield part.select(["src", "dst"]).filter(pa.array((a == b).mean(axis=1) >= similarity - slack))
+                yield part.select(["src", "dst"]).filter(pa.array((a == b).mean(axis=1) >= similarity - SLACK))
     return likely
 
 
@@ -197,22 +265,31 @@ def copy_classes(docs: DataFrame, similarity: float = SIMILARITY, width: int = S
                     .groupBy("key1", "key2").agg(_first_document().alias("first")).select("key1", "key2", *(f"first.{c}" for c in ("doc_id", "text_hash", "repeats")))
                     .withColumn("node", F.monotonically_increasing_id()), "copies-texts")
     named = sketched.where("words > 0").alias("s").join(unique.alias("u"), F.expr(
-        "s.key1 = u.key1 AND s.key2 = u.key2 AND s.doc_id <=> u.doc_id AND s.text_hash = u.text_hash")).select("node", "bands", "signature")
+        "s.key1 = u.key1 AND s.key2 = u.key2 AND s.doc_id <=> u.doc_id AND s.text_hash = u.text_hash")).select("node", "words", "bands", "signature")
     named = stored(named, "copies-named")
-    pairs = stored(candidate_pairs(named), "copies-pairs")
+    shared = shared_bands(named)
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        wanted = stored(nodes.distinct().join(unique, "node").select("node", "doc_id", "text_hash"), "copies-wanted")
+        return stored(_perhaps_among(docs, wanted).alias("d").join(wanted.alias("w"), F.expr("d.doc_id <=> w.doc_id AND d.text_hash = w.text_hash"))
+                      .groupBy("node").agg(F.any_value("text").alias("text")), "copies-compared")
 
+    pairs = stored(leading_pairs(shared), "copies-pairs")
     signed = named.select("node", "signature")
     likely = stored(pairs.join(signed.withColumnRenamed("node", "src"), "src")
                     .join(signed.select(F.col("node").alias("dst"), F.col("signature").alias("other")), "dst")
                     .mapInArrow(_alike(similarity), "src long, dst long"), "copies-likely")
-    wanted = stored(likely.select(F.explode(F.array("src", "dst")).alias("node")).distinct().join(unique, "node")
-                    .select("node", "doc_id", "text_hash"), "copies-wanted")
-    texts = stored(_perhaps_among(docs, wanted).alias("d").join(wanted.alias("w"), F.expr("d.doc_id <=> w.doc_id AND d.text_hash = w.text_hash"))
-                   .groupBy("node").agg(F.any_value("text").alias("text")), "copies-compared")
+    texts = texts_of(likely.select(F.explode(F.array("src", "dst")).alias("node")))
     links = stored(likely.join(texts.withColumnRenamed("node", "src"), "src")
                    .join(texts.select(F.col("node").alias("dst"), F.col("text").alias("other")), "dst")
                    .mapInArrow(_compared(width, similarity), "src long, dst long"), "copies-links")
 
+    joined = stored(connected_components(unique.select("node"), links).withColumnRenamed("component", "class"), "copies-joined")
+    groups = stored(candidate_groups(shared.join(named.select("node", "words"), "node"), joined), "copies-groups")
+    others = stored(groups.join(named.select("node", "bands", "signature"), "node").join(texts_of(groups.select("node")), "node")
+                    .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "group")  # few bytes, but much to compare
+                    .groupBy("group").applyInArrow(_joining(width, similarity), "src long, dst long"), "copies-others")
+    links = others.unionByName(joined.where("node != class").select(F.col("node").alias("src"), F.col("class").alias("dst")))
     members = stored(connected_components(unique.select("node"), links).join(unique, "node"), "copies-members")
     classes = members.groupBy("component").agg(_first_document().alias("first"))
     named_classes = stored(members.join(classes, "component")
