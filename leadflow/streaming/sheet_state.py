@@ -30,8 +30,9 @@ SHEET_STATE = T.StructType([
 
 
 def bind_sheet(key, batches, state):
-    """Per sheet: remember the header, hold data rows until it is known,
-    then emit every data row once with the header."""
+    """Per sheet: remember the header, hold data rows only until it is known,
+    and emit every data row once with the header. Later rows leave with the
+    batch they came in, so a large sheet isn't held as a whole."""
     file_path, sheet_name = key
     header, rows, cells = None, [], []
     if state.exists:
@@ -44,13 +45,11 @@ def bind_sheet(key, batches, state):
         data = pdf[pdf["row_no"] > HEADER_ROW]
         rows.extend(int(r) for r in data["row_no"])
         cells.extend(list(c) if c is not None else None for c in data["cells"])
-    if header is None:
-        state.update((None, rows, cells))
-        return
-    state.update((header, [], []))
-    if rows:
-        yield pd.DataFrame({"file_path": file_path, "sheet_name": sheet_name, "row_no": rows,
-                            "cells": cells, "header": [header] * len(rows)})
+        if header is not None and rows:
+            yield pd.DataFrame({"file_path": file_path, "sheet_name": sheet_name, "row_no": rows,
+                                "cells": cells, "header": [header] * len(rows)})
+            rows, cells = [], []
+    state.update((header, rows, cells))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from leadflow.streaming.calls import hourly_counts, ingest_calls, ingested_calls
 from leadflow.streaming.common import folder_stream
 from leadflow.streaming.files import track_feed_vintage
 from leadflow.streaming.leads import current_billables, ingest_forms, ingest_messages, maintain_billables
+from leadflow.streaming.sheet_state import bind_sheet
 from tests.compare import spark_rows
 
 PIECES = 4
@@ -199,3 +201,24 @@ def test_message_ingest_survives_crash_and_restart(spark, root):
     ingest_messages(spark, stream_of(spark, watched, schema), files, work)
     got = spark.read.parquet(f"{work}/messages").select(*message_plans.MESSAGE_COLUMNS)
     same(got, message_plans.load_messages(read_table(spark, root, "message_sheet_rows")))
+
+
+def test_rows_of_a_large_sheet_leave_with_their_batch():
+    class State:
+        exists, kept = False, None
+
+        def update(self, value):
+            self.kept = value
+
+    read = []
+
+    def batches():
+        for first in (2, 1, 5, 7):  # the header comes with the second batch
+            read.append(first)
+            yield pd.DataFrame({"row_no": [first, first + 2], "cells": [[f"c{first}"], [f"c{first + 2}"]]})
+
+    state, got = State(), []
+    for out in bind_sheet(("a.xlsx", "s"), batches(), state):
+        got.append((len(read), out["row_no"].tolist(), out["header"].tolist()[0]))
+    assert got == [(2, [2, 4, 3], ["c1"]), (3, [5, 7], ["c1"]), (4, [7, 9], ["c1"])]
+    assert state.kept == (["c1"], [], [])
