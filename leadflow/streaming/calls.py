@@ -46,33 +46,37 @@ DECIDED = ("number_orig bigint, number_dial bigint, number_term bigint, duration
 def _copies(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("line"), "\t", -1)
     parsed = (lines.where(F.col("line_no") >= BANNER_LINES)
-                   .select("file_path", "line_no", file_account("file_path").alias("file_acct"),
+                   .select("file_path", "line_no",
                            *[empty_to_null(F.get(fields, F.lit(p))).alias(n)
                              for n, p in FIELD_POSITIONS.items()]))
     data = parsed.where(~is_sentinel("connected_date"))
-    return _first_of_file(data).withColumn(PART, F.regexp_replace("connected_date", r"[^0-9A-Za-z]", "-"))
+    return data.withColumn(PART, F.regexp_replace("connected_date", r"[^0-9A-Za-z]", "-"))
 
 
-def _first_of_file(copies: DataFrame) -> DataFrame:
-    return keep_first(copies, (*RAW_CALL_KEY, "file_path"), ("line_no",))
+def _first_per_day(copies: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
+    """The first line per ``keys``, which hold the raw date. A task takes whole
+    days, so one shuffle serves both this and the write, which makes one file a day."""
+    return keep_first(copies.repartition(PART), (PART, *keys), order)
 
 
 def _decide(copies: DataFrame, empty: DataFrame, tolls: DataFrame) -> DataFrame:
     """The line that counts per raw call key: the first of a report that isn't empty."""
     marked = (copies.join(empty.withColumn("in_empty", F.lit(True)), "file_path", "left")
                     .withColumn("in_empty", F.coalesce("in_empty", F.lit(False))))
-    first = keep_first(marked, RAW_CALL_KEY, ("in_empty", *LINE_ORDER))
-    checked = (first.withColumn("failures", call_plans.field_failures())
+    first = _first_per_day(marked, RAW_CALL_KEY, ("in_empty", *LINE_ORDER))
+    checked = (first.withColumn("file_acct", file_account("file_path"))
+                    .withColumn("failures", call_plans.field_failures())
                     .withColumn("wall_clock", call_plans.wall_clock_of(F.col("connected_date"),
                                                                      F.col("connected_time"))))
     checked = call_plans.with_reject_reason(
         with_clock_change(checked, "wall_clock", "clock_change", CENTRAL))
     status = F.when(F.col("in_empty"), "empty").when(F.col("reject_reason").isNotNull(), "reject").otherwise("call")
-    checked = checked.withColumn("status", status)
-    calls = (call_plans.typed_columns(checked.where("status = 'call'")).join(tolls, "number_dial", "left")
-             .select(*call_plans.CALL_COLUMNS, "file_path", "line_no", PART, F.lit("call").alias("status")))
-    others = checked.where("status != 'call'").select("file_path", "line_no", "failures", "clock_change", "status", PART)
-    return calls.unionByName(others, allowMissingColumns=True)
+    is_call = F.col("status") == "call"
+    split = checked.withColumn("status", status).withColumns(
+        {c: F.when(is_call, F.col(c)) for c in (*FIELD_POSITIONS, "wall_clock")}
+        | {c: F.when(~is_call, F.col(c)) for c in ("failures", "clock_change")})
+    return (call_plans.typed_columns(split, "failures", "clock_change", "status", PART).join(tolls, "number_dial", "left")
+            .select(*call_plans.CALL_COLUMNS, "file_path", "line_no", "failures", "clock_change", "status", PART))
 
 
 def ingest_calls(spark: SparkSession, lines_stream: DataFrame, toll_accounts: DataFrame,
@@ -83,17 +87,17 @@ def ingest_calls(spark: SparkSession, lines_stream: DataFrame, toll_accounts: Da
     copies_path, empty_path, seen_path = (f"{folder}/{x}" for x in ("copies", "empty_files", "seen_files"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        newly_empty = empty_report_paths(batch).distinct()
+        newly_empty = empty_report_paths(batch).distinct().persist()
         append_batch(newly_empty, empty_path, batch_id)
         append_batch(batch.select("file_path").distinct(), seen_path, batch_id)
-        new = _copies(batch).persist()
+        new = _copies(batch)
         schema = new.schema
         earlier = read_or_empty(spark, copies_path, schema)
         days = touched_values(new, PART)
         emptied = [] if newly_empty.isEmpty() else touched_values(earlier.join(newly_empty, "file_path", "left_semi"), PART)
         if days:
-            merged = _first_of_file(earlier.where(F.col(PART).isin(days)).unionByName(new))
+            merged = _first_per_day(earlier.where(F.col(PART).isin(days)).unionByName(new),
+                                    (*RAW_CALL_KEY, "file_path"), ("line_no",))
             overwrite_partitions(merged.select(*schema.names), copies_path, [PART])
         if days or emptied:
             copies = spark.read.schema(schema).parquet(copies_path).where(F.col(PART).isin(days + emptied))
@@ -106,8 +110,7 @@ def ingest_calls(spark: SparkSession, lines_stream: DataFrame, toll_accounts: Da
                                   F.count(F.lit(1)).alias("files"))
                              .select(F.lit("calls").alias("feed"), "vintage", "files"))
         vintage.write.mode("overwrite").parquet(f"{folder}/vintage")
-        new.unpersist()
-        batch.unpersist()
+        newly_empty.unpersist()
 
     run_to_completion(lines_stream, handle, f"{folder}/_checkpoint")
     return folder

@@ -98,6 +98,24 @@ def test_late_lines_replace_what_was_decided(spark, root, tmp_path, batches):
     same(rejected.select("file_path", "line_no", "f.field", "f.value"), call_plans.call_cast_rejects(lines))
 
 
+def test_each_day_of_calls_is_one_file(spark, root, tmp_path):
+    # Made-up calls: one a minute, on two days.
+    rows = [("a", 3 + i, CALL.replace("01/05", f"01/0{5 + i % 2}").replace("10:00", f"10:{i:02}")) for i in range(40)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    lines.write.parquet(f"{tmp_path}/in/p0")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # as with data enough for many tasks
+    try:
+        ingest_calls(spark, stream_of(spark, f"{tmp_path}/in", lines.schema), read_table(spark, root, "toll_accounts"),
+                     read_table(spark, root, "feed_files"), f"{tmp_path}/work")
+    finally:
+        spark.conf.set(setting, before)
+    assert ingested_calls(spark, f"{tmp_path}/work").count() == 40
+    for table in ("copies", "decided"):
+        assert len(list((tmp_path / "work" / table).glob("report_day=*/*.parquet"))) == 2
+
+
 def test_message_ingest_binds_rows_arriving_before_header(spark, root):
     folder_in, schema = split_shuffled(spark, root, "message_sheet_rows")
     work = tempfile.mkdtemp(prefix="messages-")
