@@ -6,11 +6,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadflow import jobs
+from leadflow.functions.temporal import with_clock_change
 from leadflow.lake import Lake
 from leadflow.plans.calls import load_calls
 from leadflow.plans.inbound import load_inbound_window
+from leadflow.plans.messages import load_messages
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                     "MapInPandas", "PythonUDF", "FlatMapGroupsInPandasWithState")
@@ -62,6 +65,24 @@ def test_dimension_lookups_are_broadcast_at_sample_scale(spark, small_root):
     assert "BroadcastHashJoin" in text
 
 
+def test_headers_are_searched_once_per_sheet(spark):
+    rows = spark.createDataFrame([("a_1.xlsx", "s", 1, ["Date/Time"]), ("a_1.xlsx", "s", 2, ["2022-09-01 10:00:00"])],
+                                 "file_path string, sheet_name string, row_no int, cells array<string>")
+    loaded = load_messages(rows)
+    above, join, below = loaded._jdf.queryExecution().optimizedPlan().toString().partition("Join Inner")
+    condition = below.partition("\n")[0]
+    assert join and "array_position" not in above + condition
+    assert [str(r.connected) for r in loaded.collect()] == ["2022-09-01 10:00:00"]
+
+
+def test_filter_on_clock_change_converts_each_wall_clock_once(spark):
+    walls = spark.createDataFrame([("2022-11-06 01:30:00",), ("2022-03-13 02:30:00",), ("2022-09-01 10:00:00",), (None,)], "text string")
+    typed = walls.select("text", F.col("text").try_cast("timestamp_ntz").alias("wall"))
+    kept = with_clock_change(typed, "wall", "change").where("change IS NULL").select("text")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("timestampdiff") == 1
+    assert {r.text for r in kept.collect()} == {"2022-09-01 10:00:00", None}
+
+
 def test_call_master_never_pairs_calls_with_leads(spark, small_root):
     text = plan_text(jobs.call_master(spark, small_root))
     assert "FullOuter" not in text and "CartesianProduct" not in text
